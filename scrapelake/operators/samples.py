@@ -51,8 +51,11 @@ def latest_sample_micros(samples: DataFrame) -> int | None:
 
 
 def newest_first() -> Column:
-    """Ordering key among repeats of one sample: latest delivery, then greatest text."""
-    return F.struct(F.col("ingested_at"), F.col("value"))
+    """Ordering key among repeats of one sample: latest delivery, then greatest text.
+
+    A copy that carries labels wins a full tie over one without.
+    """
+    return F.struct(F.col("ingested_at"), F.col("value"), F.col("labels").isNotNull())
 
 
 def dedup_samples(samples: DataFrame, copies: bool = False) -> DataFrame:
@@ -108,7 +111,7 @@ def first_series(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     when its measured size is small.
     """
     keys = first_series_keys(samples, by)
-    return samples.join(keys, ["metric", *by, "series_idx"], "left_semi")
+    return samples.join(keys, ["metric", *by, "series_idx"], "left_semi").select(*samples.columns)
 
 
 def job_filter(samples: DataFrame, job: str) -> DataFrame:
@@ -149,7 +152,7 @@ def latest_per_series(samples: DataFrame, by: Sequence[str] = SERIES_KEY) -> Dat
     One partial aggregate: the winner is the row with the greatest
     (ts, ingested_at, value).
     """
-    order = F.struct(F.col("ts"), F.col("ingested_at"), F.col("value"))
+    order = F.struct(F.col("ts"), F.col("ingested_at"), F.col("value"), F.col("labels").isNotNull())
     out = samples.groupBy(*by).agg(F.max_by(F.struct("labels", "ts", "value"), order).alias("_row"))
     return out.select(*by, "_row.labels", "_row.ts", "_row.value")
 

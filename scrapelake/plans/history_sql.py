@@ -12,7 +12,7 @@ _WINDOW = """
 WITH e AS (SELECT max(ts) AS end_ts FROM metric_samples),
 w AS (SELECT s.* FROM metric_samples s, e WHERE s.ts BETWEEN e.end_ts - INTERVAL 1 DAY AND e.end_ts),
 d AS (SELECT * FROM w QUALIFY row_number() OVER (
-        PARTITION BY metric, series_idx, ts ORDER BY ingested_at DESC, value DESC) = 1),
+        PARTITION BY metric, series_idx, ts ORDER BY ingested_at DESC, value DESC, labels IS NULL) = 1),
 f AS (SELECT metric, min(series_idx) AS series_idx FROM w GROUP BY metric)
 """
 
@@ -59,7 +59,7 @@ ALIGN_WIDE_CHAIN_SQL = (
 SERIES_TABLE_SQL = """
 WITH s AS (SELECT * FROM metric_samples WHERE metric = 'process_cpu_seconds_total'),
 d AS (SELECT * FROM s WHERE series_idx = (SELECT min(series_idx) FROM s)
-      QUALIFY row_number() OVER (PARTITION BY ts ORDER BY ingested_at DESC, value DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY ts ORDER BY ingested_at DESC, value DESC, labels IS NULL) = 1)
 SELECT epoch(ts) AS time, value AS process_cpu_seconds_total FROM d
 """
 
@@ -67,9 +67,9 @@ ATTACH_SERIES_SQL = """
 WITH a AS (SELECT * FROM metric_samples WHERE metric = 'jvm_threads_current'),
 b AS (SELECT * FROM metric_samples WHERE metric = 'up'),
 da AS (SELECT * FROM a WHERE series_idx = (SELECT min(series_idx) FROM a)
-       QUALIFY row_number() OVER (PARTITION BY ts ORDER BY ingested_at DESC, value DESC) = 1),
+       QUALIFY row_number() OVER (PARTITION BY ts ORDER BY ingested_at DESC, value DESC, labels IS NULL) = 1),
 db AS (SELECT * FROM b WHERE series_idx = (SELECT min(series_idx) FROM b)
-       QUALIFY row_number() OVER (PARTITION BY ts ORDER BY ingested_at DESC, value DESC) = 1)
+       QUALIFY row_number() OVER (PARTITION BY ts ORDER BY ingested_at DESC, value DESC, labels IS NULL) = 1)
 SELECT epoch(db.ts) AS time, da.value AS jvm_threads_current, db.value AS up
 FROM da RIGHT JOIN db ON da.ts = db.ts
 """
@@ -83,7 +83,7 @@ w AS (SELECT s.*, s.labels['{group}'] AS grp FROM metric_samples s, e
 f AS (SELECT grp, metric, min(series_idx) AS series_idx FROM w WHERE grp IS NOT NULL GROUP BY grp, metric),
 d AS (SELECT w.* FROM w JOIN f USING (grp, metric, series_idx)
       QUALIFY row_number() OVER (PARTITION BY w.metric, w.series_idx, w.ts
-                                 ORDER BY w.ingested_at DESC, w.value DESC) = 1),
+                                 ORDER BY w.ingested_at DESC, w.value DESC, w.labels IS NULL) = 1),
 k AS (SELECT grp, metric, ts, value FROM d WHERE labels['{group}'] IS NOT NULL),
 m AS (SELECT grp, metric, row_number() OVER (PARTITION BY grp ORDER BY metric) AS i,
              count(*) OVER (PARTITION BY grp) AS n FROM (SELECT DISTINCT grp, metric FROM k)),
