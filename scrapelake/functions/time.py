@@ -16,8 +16,12 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def epoch_decimal(ts: Column) -> Column:
-    """Epoch seconds as decimal(13,3), the exact form snapshot messages carry."""
-    return (F.unix_millis(ts).cast("decimal(20,0)") / F.lit(1000)).cast(EPOCH_DECIMAL)
+    """Epoch seconds as decimal(13,3), the form snapshot messages carry.
+
+    Computed from exact microseconds; a sub-millisecond time rounds half up
+    to the nearest millisecond.
+    """
+    return (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast(EPOCH_DECIMAL)
 
 
 def from_epoch_text(text: Column) -> Column:

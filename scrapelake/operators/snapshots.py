@@ -78,7 +78,8 @@ def ticks_of_latest(deduped: DataFrame, every: dt.timedelta, lookback: dt.timede
         F.col("_t0") < F.col("_stop"),
         F.sequence(F.col("_t0"), F.col("_stop") - F.lit(1), F.lit(every_us)),
     ).otherwise(F.array().cast("array<bigint>"))
-    return with_range.withColumn("tick", F.timestamp_micros(F.explode(ticks))).drop("_t0", "_stop")
+    exploded = with_range.withColumn("_tick", F.explode(ticks))
+    return exploded.withColumn("tick", F.timestamp_micros("_tick")).drop("_t0", "_stop", "_tick")
 
 
 def periodic_snapshots(

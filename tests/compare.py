@@ -60,6 +60,9 @@ def assert_same(spark_df, tables_dir: str, sql: str, check_columns: bool = True)
         assert spark_df.columns == cols, (spark_df.columns, cols)
     e, g = normalise(expected), normalise(got)
     if e != g:
-        missing = [r for r in e if r not in set(g)][:5]
-        extra = [r for r in g if r not in set(e)][:5]
-        raise AssertionError(f"rows differ: {len(g)} got vs {len(e)} expected; missing {missing}; extra {extra}")
+        missing = [r for r in e if r not in set(g)]
+        extra = [r for r in g if r not in set(e)]
+        raise AssertionError(
+            f"rows differ: {len(g)} got vs {len(e)} expected; {len(missing)} missing, e.g. "
+            f"{str(missing[:2])[:600]}; {len(extra)} extra, e.g. {str(extra[:2])[:600]}"
+        )
