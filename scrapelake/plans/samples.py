@@ -117,3 +117,13 @@ def metric_name_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_catalog(spark, tables_dir).select("metric")
     )
     return C.name_clashes(names).select("metric", "folded", "names")
+
+
+def sample_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the de-duplicated sample store by merging hourly ingestion batches in order."""
+    from scrapelake.operators import store as St
+    from scrapelake.workspace import new_folder
+
+    path = new_folder(spark, "sample_store")
+    St.upsert_hourly(spark, read_samples(spark, tables_dir), path)
+    return St.read_store(spark, path)

@@ -136,3 +136,5 @@ g AS (SELECT metric, lower(metric) AS folded, CAST(count(*) OVER (PARTITION BY l
       FROM n WHERE metric IS NOT NULL)
 SELECT * FROM g WHERE names >= 2
 """
+
+SAMPLE_STORE_UPSERT_SQL = "WITH " + _DEDUP + "SELECT metric, series_idx, ts, labels, value, ingested_at FROM d"
