@@ -48,3 +48,13 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str, job: str = SNAPSHO
     cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col("r")[m].alias("value")) for m in metrics])
     rows = decoded.select("tick", F.col("r.timestamp").alias("timestamp"), F.explode(cells).alias("c"))
     return rows.where(F.col("c.value").isNotNull()).select("tick", "c.metric", "timestamp", "c.value")
+
+
+def snapshot_publish(spark: SparkSession, tables_dir: str, job: str = SNAPSHOT_JOB) -> DataFrame:
+    """Read the samples as a stream and publish one snapshot message per ten-second tick."""
+    from scrapelake.streaming import publish as P
+    from scrapelake.workspace import new_folder, stream_glob, table_path
+
+    base = new_folder(spark, "snapshot_publish")
+    stream = spark.readStream.schema(P.SAMPLES_SCHEMA).parquet(stream_glob(table_path(tables_dir, "metric_samples")))
+    return P.publish_snapshots(spark, stream, f"{base}/state", f"{base}/topic", job)

@@ -7,19 +7,11 @@ either.  Messages are keyless UTF-8 JSON.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapelake.sources.tables import MESSAGES_SCHEMA
-
-
-def _file_glob(path: str) -> str:
-    # The file stream source lists a folder or a glob; a single stored file is read through a glob.
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return path[: -len(".parquet")] + "*.parquet"
-    return path
+from scrapelake.workspace import stream_glob
 
 
 def topic_source(
@@ -46,7 +38,7 @@ def topic_source(
     reader = spark.readStream.schema(MESSAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_file_glob(path))
+    return reader.parquet(stream_glob(path))
 
 
 def as_messages(payloads: DataFrame, topic: str, value_col: str = "value") -> DataFrame:

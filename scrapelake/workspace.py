@@ -41,3 +41,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one stored table in a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def stream_glob(path: str) -> str:
+    """A path the file stream source can list: a stored single-file table is read through a glob."""
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        return path[: -len(".parquet")] + "*.parquet"
+    return path
