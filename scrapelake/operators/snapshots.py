@@ -96,7 +96,7 @@ def periodic_snapshots(
     job equals ``job``.  Values carry forward between scrapes, so consecutive
     ticks may repeat values.  Returns (tick, *by, timestamp, values).
     """
-    deduped = S.dedup_samples(samples)
+    deduped = S.dedup_samples(samples, cluster_by_series=True)
     if by:
         deduped = deduped.select("*", *[S.label(b).alias(b) for b in by])
         for b in by:

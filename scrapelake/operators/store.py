@@ -4,8 +4,9 @@ The store is Parquet partitioned by the UTC hour of the sample time
 (``ts_hour``).  Merging a batch rewrites only the hours the batch touches:
 those partitions are read back, unioned with the batch, reduced to one row
 per (metric, series_idx, ts) by the same rule as ``dedup_samples`` (latest
-delivery, then greatest text), checkpointed to cut the lineage to the files
-about to be replaced, and written with dynamic partition overwrite.  Merging
+delivery, then greatest text), written once to the shared folder to cut the
+lineage to the files about to be replaced, and then written over those hours
+with dynamic partition overwrite.  Merging
 is idempotent, so re-applying a batch changes nothing.  A ledger of applied
 batch ids, written after each merge, lets a stopped run resume at the next
 unapplied batch.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from scrapelake.functions.time import epoch_hour
 from scrapelake.operators import samples as S
 from scrapelake.sources.tables import SAMPLES_SCHEMA
-from scrapelake.workspace import shared_root
+from scrapelake.workspace import materialize
 
 STORE_COLUMNS = ["metric", "series_idx", "ts", "labels", "value", "ingested_at"]
 PARTITION = "ts_hour"
@@ -50,7 +51,6 @@ def applied_batches(spark: SparkSession, store: str) -> set:
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge one batch of sample rows into the store, rewriting only the hours it touches."""
-    shared_root(spark)
     rows = batch.select(*STORE_COLUMNS).withColumn(PARTITION, epoch_hour(F.col("ts")))
     hours = [r[0] for r in rows.select(PARTITION).distinct().collect()]
     if not hours:
@@ -61,7 +61,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
         current = spark.read.parquet(data).where(F.col(PARTITION).isin(hours)).select(*STORE_COLUMNS)
     union = current.unionByName(rows.drop(PARTITION))
     merged = S.dedup_samples(union).select(*STORE_COLUMNS).withColumn(PARTITION, epoch_hour(F.col("ts")))
-    merged = merged.checkpoint()
+    merged = materialize(spark, merged, "store_merge")
     (
         merged.repartition(PARTITION)
         .write.mode("overwrite")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scrapelake.operators import align, samples as S
 from scrapelake.sources import csv as csv_io
 from scrapelake.sources.tables import read_samples
-from scrapelake.workspace import new_folder, shared_root
+from scrapelake.workspace import materialize, new_folder
 
 EXPORT_JOB = "orders-jvm"
 ONE_DAY = dt.timedelta(days=1)
@@ -33,8 +33,7 @@ def selected_history(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
     end = S.latest_sample_micros(samples)
     if end is None:
         return samples.select("metric", "series_idx", "labels", "ts", "value").where(F.lit(False))
-    shared_root(spark)
-    return S.select_job_metrics(samples, job, end, ONE_DAY).checkpoint()
+    return materialize(spark, S.select_job_metrics(samples, job, end, ONE_DAY), "selected_history")
 
 
 def series_table(spark: SparkSession, tables_dir: str, metric: str = "process_cpu_seconds_total") -> DataFrame:
@@ -69,7 +68,7 @@ def align_wide_outer(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
 def _export(spark: SparkSession, tables_dir: str, mode: str, header: bool) -> DataFrame:
     selected = selected_history(spark, tables_dir)
     metrics = align.metric_names(selected)
-    wide = align.align_wide(selected, metrics, mode=mode).checkpoint()
+    wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
     csv_io.csv_sink(wide, new_folder(spark, "history_export"), header=header)
     return align.wide_to_long(wide, metrics)
 

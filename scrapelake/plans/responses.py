@@ -11,7 +11,7 @@ from scrapelake.sources import csv as csv_io
 from scrapelake.sources import responses as R
 from scrapelake.sources.tables import read_responses
 from scrapelake.sources.topic import as_messages, topic_sink
-from scrapelake.workspace import new_folder, shared_root
+from scrapelake.workspace import materialize, new_folder
 
 EXPORT_JOB = "orders-jvm"
 REQUEST_KEY = ("batch_id", "kind", "query", "range_start", "range_end")
@@ -90,16 +90,16 @@ def response_samples_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_export_from_responses(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
     """The chain-aligned history built from recorded range answers, written as headerless CSV."""
-    shared_root(spark)
     samples = _range_samples(spark, tables_dir).withColumn("job", F.col("labels")["job"])
     firsts = samples.groupBy("metric").agg(
         F.min_by(F.struct("series", "job"), F.struct("response_id", "series_pos")).alias("_first")
     )
     kept = firsts.where(F.col("_first.job") == F.lit(job)).select("metric", F.col("_first.series").alias("series"))
     rows = samples.join(kept, ["metric", "series"], "left_semi")
-    one = rows.groupBy("metric", "ts").agg(F.max_by("value", F.struct(*LATEST)).alias("value")).checkpoint()
+    one = rows.groupBy("metric", "ts").agg(F.max_by("value", F.struct(*LATEST)).alias("value"))
+    one = materialize(spark, one, "response_history")
     metrics = align.metric_names(one)
-    wide = align.align_wide(one, metrics, mode=align.CHAIN).checkpoint()
+    wide = materialize(spark, align.align_wide(one, metrics, mode=align.CHAIN), "response_history_wide")
     csv_io.csv_sink(wide, new_folder(spark, "history_export_from_responses"), header=False)
     return align.wide_to_long(wide, metrics)
 
@@ -118,6 +118,6 @@ def snapshot_publish_from_polls(spark: SparkSession, tables_dir: str, job: str =
     )
     ts = F.col("_time_text").try_cast(J.STREAM_TYPES["decimal(13,3)"])
     out = polls.select("batch_id", ts.alias("timestamp"), J.encode_snapshot(ts, F.col("values")).alias("payload"))
-    out = out.checkpoint()
+    out = materialize(spark, out, "poll_snapshots")
     topic_sink(as_messages(out, "metric-snapshots", "payload"), path=new_folder(spark, "snapshot_topic"))
     return out

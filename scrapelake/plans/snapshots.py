@@ -9,7 +9,7 @@ from scrapelake.functions import json as J
 from scrapelake.functions.time import epoch_decimal
 from scrapelake.operators import snapshots as Sn
 from scrapelake.sources.tables import read_samples
-from scrapelake.workspace import shared_root
+from scrapelake.workspace import materialize
 
 SNAPSHOT_JOB = "orders-jvm"
 
@@ -40,8 +40,7 @@ def seen_metrics(snaps: DataFrame) -> list[str]:
 
 def snapshot_round_trip(spark: SparkSession, tables_dir: str, job: str = SNAPSHOT_JOB) -> DataFrame:
     """Encode periodic snapshots as messages, decode them with the declared schema, one row per value."""
-    shared_root(spark)
-    snaps = Sn.periodic_snapshots(read_samples(spark, tables_dir), job).checkpoint()
+    snaps = materialize(spark, Sn.periodic_snapshots(read_samples(spark, tables_dir), job), "snapshots")
     metrics = seen_metrics(snaps)
     schema = J.snapshot_schema(metrics)
     decoded = encoded_snapshots(snaps).select("tick", J.decode_snapshot(F.col("payload"), schema).alias("r"))

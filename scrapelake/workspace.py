@@ -48,3 +48,15 @@ def stream_glob(path: str) -> str:
     if path.endswith(".parquet") and not os.path.isdir(path):
         return path[: -len(".parquet")] + "*.parquet"
     return path
+
+
+def materialize(spark: SparkSession, df, purpose: str):
+    """Write ``df`` once as Parquet under the shared root and return a reader of it.
+
+    This cuts the lineage (a lost executor never recomputes the upstream
+    plan), computes the plan exactly once, and lets later steps prune columns
+    and push filters into the written files.
+    """
+    path = new_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
