@@ -56,12 +56,11 @@ def scrape_gaps(deduped: DataFrame, longer_than: dt.timedelta = dt.timedelta(sec
 def series_inventory(samples: DataFrame) -> DataFrame:
     """One row per series: labels at its earliest sample, job, instance, span and counts.
 
-    Two aggregates over one shuffle: rows are clustered by series once, then
-    reduced per sample time and per series.
+    Two partial aggregates: per sample time (repeats collapse map-side), then
+    per series over at most one row per scrape.
     """
     per_time = (
-        samples.repartition(*S.SERIES_KEY)
-        .groupBy(*S.SAMPLE_KEY)
+        samples.groupBy(*S.SAMPLE_KEY)
         .agg(F.max_by("labels", "ingested_at").alias("labels"), F.count(F.lit(1)).alias("_rows"))
     )
     per_series = per_time.groupBy(*S.SERIES_KEY).agg(

@@ -58,18 +58,15 @@ def newest_first() -> Column:
     return F.struct(F.col("ingested_at"), F.col("value"), F.col("labels").isNotNull())
 
 
-def dedup_samples(samples: DataFrame, copies: bool = False, cluster_by_series: bool = False) -> DataFrame:
+def dedup_samples(samples: DataFrame, copies: bool = False) -> DataFrame:
     """One row per (metric, series_idx, ts): the latest delivery, then the greatest value text.
 
     Exact repeats and re-deliveries collapse.  The aggregate is keyed by the
-    sample itself, so no group is larger than the number of repeats of one
-    sample.  With ``cluster_by_series`` the rows are shuffled by series
-    instead, so a following per-series window (lead, lag) reuses the same
-    partitioning and sort: one shuffle for both steps.  A series holds at most
-    one sample per scrape, which bounds its partition share.
+    sample itself and runs partially before the shuffle, so even a sample
+    repeated a huge number of times is reduced map-side and never reaches one
+    task whole.  Afterwards a series holds at most one row per scrape, which
+    keeps later per-series windows (lead, lag) bounded.
     """
-    if cluster_by_series:
-        samples = samples.repartition(*SERIES_KEY)
     aggs = [F.max_by(F.struct("labels", "value", "ingested_at"), newest_first()).alias("_row")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))

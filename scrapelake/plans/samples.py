@@ -78,7 +78,7 @@ def sample_values_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _metric_deduped(spark: SparkSession, tables_dir: str, metric: str) -> DataFrame:
     rows = read_samples(spark, tables_dir).where(F.col("metric") == metric)
-    return S.dedup_samples(rows, cluster_by_series=True)
+    return S.dedup_samples(rows)
 
 
 def target_down_times(spark: SparkSession, tables_dir: str) -> DataFrame:
