@@ -22,7 +22,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_history_job_matches_sql(spark, data_root, scale, job, sql):
     tables = os.path.join(data_root, scale)
