@@ -103,16 +103,22 @@ def first_series_keys(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return samples.groupBy("metric", *by).agg(F.min("series_idx").alias("series_idx"))
 
 
-def first_series(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def first_series(samples: DataFrame, by: Sequence[str] = (), broadcast_max_rows: int | None = None) -> DataFrame:
     """Keep only the rows of each metric's first series (lowest series_idx).
 
     ``by`` names extra grouping columns (a job or instance column) so each group
     chooses its own first series.  The semi-join is keyed by the series, not the
-    metric, so a metric holding most rows still spreads over many tasks; the key
-    side is one row per metric and group, which adaptive execution broadcasts
-    when its measured size is small.
+    metric, so a metric holding most rows still spreads over many tasks.  The
+    key side has one row per metric and group.  With ``broadcast_max_rows`` it
+    is computed once and broadcast when its counted size is within the bound,
+    so the samples are never shuffled for this step; otherwise the planner
+    (and adaptive execution) choose.
     """
     keys = first_series_keys(samples, by)
+    if broadcast_max_rows is not None:
+        from scrapelake.operators.joins import checked_broadcast
+
+        keys = checked_broadcast(keys, "first_series_keys", broadcast_max_rows)
     return samples.join(keys, ["metric", *by, "series_idx"], "left_semi").select(*samples.columns)
 
 
@@ -133,8 +139,10 @@ def select_job_metrics(
     series belongs to another job is dropped even when a later series matches.
     Repeated samples count once.  Returns (metric, series_idx, labels, ts, value).
     """
+    from scrapelake.operators.joins import DEFAULT_MAX_ROWS
+
     windowed = time_range(samples, end, lookback)
-    firsts = first_series(windowed)
+    firsts = first_series(windowed, broadcast_max_rows=DEFAULT_MAX_ROWS)
     kept = job_filter(dedup_samples(firsts), job)
     return kept.select("metric", "series_idx", "labels", "ts", "value")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapelake.operators import align, samples as S
+from scrapelake.operators.joins import DEFAULT_MAX_ROWS
 from scrapelake.sources import csv as csv_io
 from scrapelake.sources.tables import read_samples
 from scrapelake.workspace import materialize, new_folder
@@ -95,7 +96,7 @@ def history_csv_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _grouped_history(samples: DataFrame, end: int, by: str) -> DataFrame:
     windowed = S.time_range(samples, end, ONE_DAY).withColumn(by, S.label(by)).where(F.col(by).isNotNull())
-    firsts = S.first_series(windowed, by=[by])
+    firsts = S.first_series(windowed, by=[by], broadcast_max_rows=DEFAULT_MAX_ROWS)
     deduped = S.dedup_samples(firsts).withColumn(by, S.label(by)).where(F.col(by).isNotNull())
     return deduped
 
@@ -105,7 +106,9 @@ def history_export_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = read_samples(spark, tables_dir)
     end = S.latest_sample_micros(samples)
     selected = _grouped_history(samples, end, "job")
-    return align.chain_cells(selected, ["job"]).select("job", "time", "metric", "value")
+    return align.chain_cells(selected, ["job"], broadcast_max_rows=DEFAULT_MAX_ROWS).select(
+        "job", "time", "metric", "value"
+    )
 
 
 def history_export_per_instance(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
@@ -113,7 +116,9 @@ def history_export_per_instance(spark: SparkSession, tables_dir: str, job: str =
     samples = read_samples(spark, tables_dir)
     end = S.latest_sample_micros(samples)
     selected = _grouped_history(S.job_filter(samples, job), end, "instance")
-    return align.chain_cells(selected, ["instance"]).select("instance", "time", "metric", "value")
+    return align.chain_cells(selected, ["instance"], broadcast_max_rows=DEFAULT_MAX_ROWS).select(
+        "instance", "time", "metric", "value"
+    )
 
 
 def stream_schema_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
