@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scrapelake.functions import json as J
 from scrapelake.operators import align
+from scrapelake.operators.joins import checked_broadcast
 from scrapelake.sources import csv as csv_io
 from scrapelake.sources import responses as R
 from scrapelake.sources.tables import read_responses
@@ -95,7 +96,7 @@ def history_export_from_responses(spark: SparkSession, tables_dir: str, job: str
         F.min_by(F.struct("series", "job"), F.struct("response_id", "series_pos")).alias("_first")
     )
     kept = firsts.where(F.col("_first.job") == F.lit(job)).select("metric", F.col("_first.series").alias("series"))
-    rows = samples.join(kept, ["metric", "series"], "left_semi")
+    rows = samples.join(checked_broadcast(kept, "response_kept_series"), ["metric", "series"], "left_semi")
     one = rows.groupBy("metric", "ts").agg(F.max_by("value", F.struct(*LATEST)).alias("value"))
     one = materialize(spark, one, "response_history")
     metrics = align.metric_names(one)
@@ -109,8 +110,9 @@ def snapshot_publish_from_polls(spark: SparkSession, tables_dir: str, job: str =
     rated = R.with_status(read_responses(spark, tables_dir).where(F.col("kind") == "instant"))
     valid = rated.where(F.col("status").isin(R.OK, R.EMPTY))
     counted = valid.groupBy("batch_id", "query").agg(F.max_by("response_id", F.struct(*LATEST)).alias("response_id"))
-    answers = valid.join(counted, ["batch_id", "query", "response_id"], "left_semi")
-    first = R.decode_instant(answers).where(F.col("series_pos") == 0)
+    # Decode before joining so only the small element-0 rows are shuffled, never whole bodies.
+    first = R.decode_instant(valid).where(F.col("series_pos") == 0)
+    first = first.join(counted, ["batch_id", "query", "response_id"], "left_semi")
     accepted = first.where(F.col("labels")["job"] == F.lit(job))
     polls = accepted.groupBy("batch_id").agg(
         F.min_by("_time_text", "query").alias("_time_text"),
