@@ -92,3 +92,33 @@ def first_copies(messages: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*MESSAGE_ID, "kafka_ts")).alias("_first"), F.count(F.lit(1)).alias("copies"))
         .select("content", "_first.partition", "_first.offset", "_first.kafka_ts", F.col("copies").cast("bigint"))
     )
+
+
+def payload_text(messages: DataFrame) -> DataFrame:
+    """Keep only each message's payload, as text; key, offsets and other fields are dropped."""
+    return messages.select(J.payload_text(F.col("value")).alias("value"))
+
+
+def flatten_record(df: DataFrame, record: str) -> DataFrame:
+    """Promote a struct column's fields to top-level columns, dropping everything else."""
+    return df.select(f"{record}.*")
+
+
+def encode_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshot records (timestamp, values) as keyless message payloads: ``value`` binary UTF-8 JSON."""
+    from scrapelake.functions.time import epoch_decimal
+
+    ts = epoch_decimal(F.col("timestamp"))
+    return snapshots.select(J.encode_snapshot(ts, F.col("values")).cast("binary").alias("value"))
+
+
+def decode_snapshots(df: DataFrame, schema, value_col: str = "value") -> DataFrame:
+    """Parse each message against a declared schema (a StructType or a metric list) into ``parsed``.
+
+    One row per message, malformed ones included (all fields null).
+    """
+    from pyspark.sql import types as T
+
+    if not isinstance(schema, T.StructType):
+        schema = J.snapshot_schema(schema)
+    return df.select(J.decode_snapshot(F.col(value_col).cast("string"), schema).alias("parsed"))

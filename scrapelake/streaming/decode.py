@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from scrapelake.functions import json as J
+from scrapelake.operators import messages as M
 
 
 def decode_stream(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Payload text -> declared struct -> flat columns.  Stateless, so it pipelines without shuffles."""
-    text = messages.select(J.payload_text(F.col("value")).alias("value"))
-    parsed = text.select(J.decode_snapshot(F.col("value"), schema).alias("record"))
-    return parsed.select("record.*")
+    return M.flatten_record(M.decode_snapshots(M.payload_text(messages), schema), "parsed")
 
 
 def console_sink(stream: DataFrame, checkpoint: str, available_now: bool = True, rows: int = 20) -> StreamingQuery:

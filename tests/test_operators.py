@@ -223,3 +223,15 @@ def test_no_python_udf_in_jobs(spark, data_root):
     for job in (history.align_wide_outer, samples.sample_dedup, snapshots.periodic_snapshots):
         plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_message_frame_operators_round_trip(spark):
+    from scrapelake.operators import messages as M
+
+    snaps = spark.createDataFrame(
+        [(at(1_700_000_000.5), {"a": "1", "b": "x"})], "timestamp timestamp, `values` map<string,string>"
+    )
+    messages = M.encode_snapshots(snaps)
+    assert messages.schema["value"].dataType == T.BinaryType()
+    decoded = M.flatten_record(M.decode_snapshots(M.payload_text(messages), ["a", "b"]), "parsed").first()
+    assert (str(decoded.timestamp), decoded.a, decoded.b) == ("1700000000.500", "1", "x")
