@@ -235,3 +235,13 @@ def test_message_frame_operators_round_trip(spark):
     assert messages.schema["value"].dataType == T.BinaryType()
     decoded = M.flatten_record(M.decode_snapshots(M.payload_text(messages), ["a", "b"]), "parsed").first()
     assert (str(decoded.timestamp), decoded.a, decoded.b) == ("1700000000.500", "1", "x")
+
+
+def test_chain_null_time_keeps_only_last_metric(spark):
+    rows = [("a", None, "a0"), ("b", None, "b0"), ("a", at(1), "a1"), ("b", at(1), "b1")]
+    sel = spark.createDataFrame(rows, "metric string, ts timestamp, value string")
+    wide = sorted(map(tuple, align.align_wide(sel).collect()), key=repr)
+    assert wide == sorted([(None, None, "b0"), (1.0, "a1", "b1")], key=repr)
+    cells = align.chain_cells(sel.withColumn("g", F.lit("x")), ["g"])
+    assert sorted((r.time, r.metric) for r in cells.collect() if r.time is not None) == [(1.0, "a"), (1.0, "b")]
+    assert [r.metric for r in cells.collect() if r.time is None] == ["b"]
