@@ -94,18 +94,19 @@ def history_csv_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align.wide_to_long(wide, metrics)
 
 
-def _grouped_history(samples: DataFrame, end: int, by: str) -> DataFrame:
+def _grouped_history(spark: SparkSession, samples: DataFrame, end: int, by: str) -> DataFrame:
+    """Per-group selection (each group's own first series per metric), written once and read back."""
     windowed = S.time_range(samples, end, ONE_DAY).withColumn(by, S.label(by)).where(F.col(by).isNotNull())
     firsts = S.first_series(windowed, by=[by], broadcast_max_rows=DEFAULT_MAX_ROWS)
     deduped = S.dedup_samples(firsts).withColumn(by, S.label(by)).where(F.col(by).isNotNull())
-    return deduped
+    return materialize(spark, deduped.select(by, "metric", "ts", "value"), f"history_by_{by}")
 
 
 def history_export_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chain-aligned history of every job at once, each job choosing its own first series."""
     samples = read_samples(spark, tables_dir)
     end = S.latest_sample_micros(samples)
-    selected = _grouped_history(samples, end, "job")
+    selected = _grouped_history(spark, samples, end, "job")
     return align.chain_cells(selected, ["job"], broadcast_max_rows=DEFAULT_MAX_ROWS).select(
         "job", "time", "metric", "value"
     )
@@ -115,7 +116,7 @@ def history_export_per_instance(spark: SparkSession, tables_dir: str, job: str =
     """Chain-aligned history of each instance of one job, each instance choosing its own first series."""
     samples = read_samples(spark, tables_dir)
     end = S.latest_sample_micros(samples)
-    selected = _grouped_history(S.job_filter(samples, job), end, "instance")
+    selected = _grouped_history(spark, S.job_filter(samples, job), end, "instance")
     return align.chain_cells(selected, ["instance"], broadcast_max_rows=DEFAULT_MAX_ROWS).select(
         "instance", "time", "metric", "value"
     )

@@ -91,7 +91,11 @@ def response_samples_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_export_from_responses(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
     """The chain-aligned history built from recorded range answers, written as headerless CSV."""
-    samples = _range_samples(spark, tables_dir).withColumn("job", F.col("labels")["job"])
+    decoded = _range_samples(spark, tables_dir).select(
+        "metric", "series", F.col("labels")["job"].alias("job"), "ts", "value", *LATEST, "series_pos"
+    )
+    # Parsed once: the first-series choice and the kept rows both read this copy.
+    samples = materialize(spark, decoded, "response_range_samples")
     firsts = samples.groupBy("metric").agg(
         F.min_by(F.struct("series", "job"), F.struct("response_id", "series_pos")).alias("_first")
     )
