@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES_KEY = ("metric", "series_idx")
@@ -61,20 +61,25 @@ def newest_first() -> Column:
 def dedup_samples(samples: DataFrame, copies: bool = False) -> DataFrame:
     """One row per (metric, series_idx, ts): the latest delivery, then the greatest value text.
 
-    Exact repeats and re-deliveries collapse.  The aggregate is keyed by the
-    sample itself and runs partially before the shuffle, so even a sample
-    repeated a huge number of times is reduced map-side and never reaches one
-    task whole.  Afterwards a series holds at most one row per scrape, which
-    keeps later per-series windows (lead, lag) bounded.
+    Exact repeats and re-deliveries collapse; a copy that carries labels wins
+    a full tie.  Without ``copies`` this is ``row_number() = 1`` over the
+    sample key: Spark keeps the top row per key within each input partition
+    before the shuffle (a partial group limit), so even a sample repeated a
+    huge number of times is reduced map-side and never reaches one task whole.
+    With ``copies`` the count needs an aggregate, which is also partial.
+    Afterwards a series holds at most one row per scrape, which keeps later
+    per-series windows (lead, lag) bounded.
     """
-    aggs = [F.max_by(F.struct("labels", "value", "ingested_at"), newest_first()).alias("_row")]
     if copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = samples.groupBy(*SAMPLE_KEY).agg(*aggs)
-    cols = [*SAMPLE_KEY, "_row.labels", "_row.value", "_row.ingested_at"]
-    if copies:
-        cols.append("copies")
-    return out.select(*cols)
+        out = samples.groupBy(*SAMPLE_KEY).agg(
+            F.max_by(F.struct("labels", "value", "ingested_at"), newest_first()).alias("_row"),
+            F.count(F.lit(1)).alias("copies"),
+        )
+        return out.select(*SAMPLE_KEY, "_row.labels", "_row.value", "_row.ingested_at", "copies")
+    order = [F.col("ingested_at").desc(), F.col("value").desc(), F.col("labels").isNull().asc()]
+    rank = F.row_number().over(Window.partitionBy(*SAMPLE_KEY).orderBy(*order))
+    kept = samples.withColumn("_rank", rank).where(F.col("_rank") == 1)
+    return kept.select(*SAMPLE_KEY, "labels", "value", "ingested_at")
 
 
 def _window_start(end: Instant, lookback: Span) -> Column:
