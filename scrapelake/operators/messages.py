@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scrapelake.functions import json as J
-from scrapelake.functions.time import from_epoch_text
+from scrapelake.functions.time import epoch_decimal, from_epoch_text
 
 MESSAGE_ID = ("partition", "offset")
 
@@ -106,8 +107,6 @@ def flatten_record(df: DataFrame, record: str) -> DataFrame:
 
 def encode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshot records (timestamp, values) as keyless message payloads: ``value`` binary UTF-8 JSON."""
-    from scrapelake.functions.time import epoch_decimal
-
     ts = epoch_decimal(F.col("timestamp"))
     return snapshots.select(J.encode_snapshot(ts, F.col("values")).cast("binary").alias("value"))
 
@@ -117,8 +116,6 @@ def decode_snapshots(df: DataFrame, schema, value_col: str = "value") -> DataFra
 
     One row per message, malformed ones included (all fields null).
     """
-    from pyspark.sql import types as T
-
     if not isinstance(schema, T.StructType):
         schema = J.snapshot_schema(schema)
     return df.select(J.decode_snapshot(F.col(value_col).cast("string"), schema).alias("parsed"))

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrapelake.functions.time import epoch_seconds
+from scrapelake.operators.joins import DEFAULT_MAX_ROWS, checked_broadcast
+
 SERIES_KEY = ("metric", "series_idx")
 SAMPLE_KEY = ("metric", "series_idx", "ts")
 
@@ -121,8 +124,6 @@ def first_series(samples: DataFrame, by: Sequence[str] = (), broadcast_max_rows:
     """
     keys = first_series_keys(samples, by)
     if broadcast_max_rows is not None:
-        from scrapelake.operators.joins import checked_broadcast
-
         keys = checked_broadcast(keys, "first_series_keys", broadcast_max_rows)
     return samples.join(keys, ["metric", *by, "series_idx"], "left_semi").select(*samples.columns)
 
@@ -144,8 +145,6 @@ def select_job_metrics(
     series belongs to another job is dropped even when a later series matches.
     Repeated samples count once.  Returns (metric, series_idx, labels, ts, value).
     """
-    from scrapelake.operators.joins import DEFAULT_MAX_ROWS
-
     windowed = time_range(samples, end, lookback)
     firsts = first_series(windowed, broadcast_max_rows=DEFAULT_MAX_ROWS)
     kept = job_filter(dedup_samples(firsts), job)
@@ -154,8 +153,6 @@ def select_job_metrics(
 
 def series_table(samples: DataFrame, metric: str, time_col: str = "time") -> DataFrame:
     """One metric's rows as a two-column table (time in epoch seconds, value named after the metric)."""
-    from scrapelake.functions.time import epoch_seconds
-
     return samples.where(F.col("metric") == F.lit(metric)).select(
         epoch_seconds(F.col("ts")).alias(time_col), F.col("value").alias(metric)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrapelake.operators import align, samples as S
@@ -124,8 +124,6 @@ def history_export_per_instance(spark: SparkSession, tables_dir: str, job: str =
 
 def stream_schema_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot decoder's declared fields, derived from the metrics the export keeps."""
-    from pyspark.sql import Window
-
     metrics = selected_history(spark, tables_dir).select(F.col("metric").alias("field")).distinct()
     fields = metrics.select(
         F.row_number().over(Window.orderBy("field")).cast("int").alias("position"),

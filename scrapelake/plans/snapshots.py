@@ -9,7 +9,8 @@ from scrapelake.functions import json as J
 from scrapelake.functions.time import epoch_decimal
 from scrapelake.operators import snapshots as Sn
 from scrapelake.sources.tables import read_samples
-from scrapelake.workspace import materialize
+from scrapelake.streaming import publish as P
+from scrapelake.workspace import materialize, new_folder, stream_glob, table_path
 
 SNAPSHOT_JOB = "orders-jvm"
 
@@ -51,9 +52,6 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str, job: str = SNAPSHO
 
 def snapshot_publish(spark: SparkSession, tables_dir: str, job: str = SNAPSHOT_JOB) -> DataFrame:
     """Read the samples as a stream and publish one snapshot message per ten-second tick."""
-    from scrapelake.streaming import publish as P
-    from scrapelake.workspace import new_folder, stream_glob, table_path
-
     base = new_folder(spark, "snapshot_publish")
     stream = spark.readStream.schema(P.SAMPLES_SCHEMA).parquet(stream_glob(table_path(tables_dir, "metric_samples")))
     return P.publish_snapshots(spark, stream, f"{base}/state", f"{base}/topic", job)
