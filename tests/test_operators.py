@@ -245,3 +245,13 @@ def test_chain_null_time_keeps_only_last_metric(spark):
     cells = align.chain_cells(sel.withColumn("g", F.lit("x")), ["g"])
     assert sorted((r.time, r.metric) for r in cells.collect() if r.time is not None) == [(1.0, "a"), (1.0, "b")]
     assert [r.metric for r in cells.collect() if r.time is None] == ["b"]
+
+
+def test_tuned_conf_scales_partitions():
+    from scrapelake.session import tuned_conf
+
+    small = tuned_conf(10 * 1024 * 1024, 8)
+    big = tuned_conf(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert int(tuned_conf(1024**4, 100)["spark.sql.shuffle.partitions"]) == 8192
