@@ -61,7 +61,7 @@ def newest_first() -> Column:
     return F.struct(F.col("ingested_at"), F.col("value"), F.col("labels").isNotNull())
 
 
-def dedup_samples(samples: DataFrame, copies: bool = False) -> DataFrame:
+def dedup_samples(samples: DataFrame, copies: bool = False, labels_present: Column | None = None) -> DataFrame:
     """One row per (metric, series_idx, ts): the latest delivery, then the greatest value text.
 
     Exact repeats and re-deliveries collapse; a copy that carries labels wins
@@ -72,6 +72,9 @@ def dedup_samples(samples: DataFrame, copies: bool = False) -> DataFrame:
     With ``copies`` the count needs an aggregate, which is also partial.
     Afterwards a series holds at most one row per scrape, which keeps later
     per-series windows (lead, lag) bounded.
+
+    Callers that projected the labels map away (to shuffle less) pass
+    ``labels_present`` for the tie-break; the other columns pass through.
     """
     if copies:
         out = samples.groupBy(*SAMPLE_KEY).agg(
@@ -79,10 +82,14 @@ def dedup_samples(samples: DataFrame, copies: bool = False) -> DataFrame:
             F.count(F.lit(1)).alias("copies"),
         )
         return out.select(*SAMPLE_KEY, "_row.labels", "_row.value", "_row.ingested_at", "copies")
-    order = [F.col("ingested_at").desc(), F.col("value").desc(), F.col("labels").isNull().asc()]
+    if labels_present is None:
+        labels_present = F.col("labels").isNotNull()
+    order = [F.col("ingested_at").desc(), F.col("value").desc(), labels_present.desc()]
     rank = F.row_number().over(Window.partitionBy(*SAMPLE_KEY).orderBy(*order))
-    kept = samples.withColumn("_rank", rank).where(F.col("_rank") == 1)
-    return kept.select(*SAMPLE_KEY, "labels", "value", "ingested_at")
+    kept = samples.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    if "labels" in samples.columns:
+        return kept.select(*SAMPLE_KEY, "labels", "value", "ingested_at")
+    return kept
 
 
 def _window_start(end: Instant, lookback: Span) -> Column:

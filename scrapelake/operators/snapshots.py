@@ -39,10 +39,12 @@ def snapshot(accepted: DataFrame, by: Sequence[str] = ("tick",)) -> DataFrame:
 def accept_first_series(latest: DataFrame, job: str, by: Sequence[str] = ()) -> DataFrame:
     """Per (by, metric): the lowest series_idx present; keep it when its job equals ``job``.
 
-    ``latest`` holds one row per series and group (its current value).
+    ``latest`` holds one row per series and group (its current value), with
+    either a labels map or an already extracted ``job`` column.
     """
+    job_col = F.col("job") if "job" in latest.columns else S.label("job")
     pick = latest.groupBy(*by, "metric").agg(
-        F.min_by(F.struct(S.label("job").alias("job"), "ts", "value"), "series_idx").alias("_first")
+        F.min_by(F.struct(job_col.alias("job"), "ts", "value"), "series_idx").alias("_first")
     )
     return pick.where(F.col("_first.job") == F.lit(job)).select(
         *by, "metric", F.col("_first.ts").alias("ts"), F.col("_first.value").alias("value")
@@ -96,11 +98,17 @@ def periodic_snapshots(
     job equals ``job``.  Values carry forward between scrapes, so consecutive
     ticks may repeat values.  Returns (tick, *by, timestamp, values).
     """
-    deduped = S.dedup_samples(samples)
-    if by:
-        deduped = deduped.select("*", *[S.label(b).alias(b) for b in by])
-        for b in by:
-            deduped = deduped.where(F.col(b).isNotNull())
+    # Only the job and grouping labels are read below: shuffle them as plain columns, not the map.
+    slim = samples.select(
+        *S.SAMPLE_KEY,
+        "value",
+        "ingested_at",
+        F.col("labels").isNotNull().alias("_labelled"),
+        *[S.label(n).alias(n) for n in dict.fromkeys(("job", *by))],
+    )
+    deduped = S.dedup_samples(slim, labels_present=F.col("_labelled"))
+    for b in by:
+        deduped = deduped.where(F.col(b).isNotNull())
     latest = ticks_of_latest(deduped, every, lookback)
     accepted = accept_first_series(latest, job, by=["tick", *by])
     return snapshot(accepted, by=["tick", *by])
