@@ -56,3 +56,31 @@ def topic_sink(messages: DataFrame, path: str | None = None, servers: str | None
         ).save()
         return
     messages.write.mode("append").parquet(path)
+
+
+def topic_sink_stream(
+    messages: DataFrame,
+    checkpoint: str,
+    path: str | None = None,
+    servers: str | None = None,
+    topic: str | None = None,
+    available_now: bool = True,
+):
+    """Publish a stream of keyless messages to Kafka or the file stand-in; progress lives in ``checkpoint``.
+
+    Returns the started StreamingQuery.  Kafka delivery is at least once; the
+    file sink commits each micro-batch exactly once.
+    """
+    if servers:
+        writer = (
+            messages.select("key", "value")
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", topic)
+        )
+    else:
+        writer = messages.writeStream.format("parquet").option("path", path)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -48,3 +48,22 @@ def test_payload_stream_resumes_without_repeats(spark, data_root):
     run()
     got = spark.read.parquet(f"{base}/out")
     assert got.count() == messages.count() == got.select(*M.MESSAGE_ID).distinct().count()
+
+
+def test_stream_sink_publishes_each_message_once(spark, data_root):
+    from scrapelake.sources.topic import as_messages, topic_sink_stream
+
+    base = f"{shared_root(spark)}/sink-stream/{uuid.uuid4().hex}"
+    messages, cut = _split_topic(spark, data_root, base)
+
+    def run():
+        source = topic_source(spark, path=f"{base}/topic")
+        query = topic_sink_stream(as_messages(source, "copy"), f"{base}/ck", path=f"{base}/copy")
+        query.awaitTermination()
+
+    run()
+    messages.where(F.col("kafka_ts") > F.lit(cut)).write.parquet(f"{base}/topic/part=2")
+    run()
+    copied = spark.read.parquet(f"{base}/copy")
+    assert copied.count() == messages.count()
+    assert copied.where(F.col("key").isNotNull()).count() == 0
