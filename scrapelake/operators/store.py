@@ -24,6 +24,7 @@ from scrapelake.workspace import materialize
 
 STORE_COLUMNS = ["metric", "series_idx", "ts", "labels", "value", "ingested_at"]
 PARTITION = "ts_hour"
+HOUR_MICROS = 3_600_000_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -42,7 +43,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def applied_batches(spark: SparkSession, store: str) -> set:
-    """Batch ids already merged, from the ledger."""
+    """Batch ids (epoch microseconds of the ingestion hour) already merged, from the ledger."""
     ledger = f"{store}/applied"
     if not _exists(spark, ledger):
         return set()
@@ -76,7 +77,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, writers_per_h
 
 
 def record_applied(spark: SparkSession, store: str, batch_id) -> None:
-    spark.createDataFrame([(batch_id,)], "batch timestamp").write.mode("append").parquet(f"{store}/applied")
+    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{store}/applied")
 
 
 def upsert_hourly(spark: SparkSession, samples: DataFrame, store: str, stop_after: int | None = None) -> int:
@@ -86,7 +87,7 @@ def upsert_hourly(spark: SparkSession, samples: DataFrame, store: str, stop_afte
     stop resumes at the next unapplied batch.  ``stop_after`` applies at most
     that many batches in this call.  Returns the number applied.
     """
-    hour = epoch_hour(F.col("ingested_at"))
+    hour = F.unix_micros(epoch_hour(F.col("ingested_at")))
     batches = [r[0] for r in samples.select(hour.alias("h")).distinct().orderBy("h").collect()]
     done = applied_batches(spark, store)
     applied = 0
@@ -95,7 +96,10 @@ def upsert_hourly(spark: SparkSession, samples: DataFrame, store: str, stop_afte
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        merge_batch(spark, store, samples.where(hour == F.lit(batch_id)))
+        # A literal range (not a computed hour) so the scan skips other hours' row groups.
+        start = S.instant(batch_id)
+        end = S.instant(batch_id + HOUR_MICROS)
+        merge_batch(spark, store, samples.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)))
         record_applied(spark, store, batch_id)
         applied += 1
     return applied
