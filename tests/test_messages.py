@@ -23,8 +23,22 @@ def test_message_job_matches_sql(spark, data_root, scale, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
-def test_console_sink_prints_decoded_rows(spark, data_root, capfd):
+def test_console_sink_prints_decoded_rows(spark, data_root):
+    import uuid
+
+    from scrapelake.functions import json as J
+    from scrapelake.sources.tables import read_catalog
+    from scrapelake.sources.topic import topic_source
+    from scrapelake.streaming import decode as D
+    from scrapelake.workspace import shared_root
+
     tables = os.path.join(data_root, "sf0.001")
+    total = spark.read.parquet(os.path.join(tables, "snapshot_messages.parquet")).count()
     decoded = messages.console_sink_print(spark, tables)
-    assert decoded.columns[0] == "timestamp"
-    assert decoded.count() == spark.read.parquet(os.path.join(tables, "snapshot_messages.parquet")).count()
+    assert decoded.columns[0] == "timestamp" and decoded.count() == total
+    schema = J.snapshot_schema(messages.declared_fields(read_catalog(spark, tables)))
+    stream = topic_source(spark, path=os.path.join(tables, "snapshot_messages.parquet"))
+    query = D.console_sink(D.decode_stream(stream, schema), f"{shared_root(spark)}/console/{uuid.uuid4().hex}")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == total
+    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
