@@ -66,22 +66,26 @@ def align_wide_outer(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
     return align.align_long(selected_history(spark, tables_dir, job), mode=align.OUTER)
 
 
-def _export(spark: SparkSession, tables_dir: str, mode: str, header: bool) -> DataFrame:
+def _export(spark: SparkSession, tables_dir: str, mode: str, header: bool, out: str | None) -> DataFrame:
     selected = selected_history(spark, tables_dir)
     metrics = align.metric_names(selected)
     wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
-    csv_io.csv_sink(wide, new_folder(spark, "history_export"), header=header)
+    csv_io.csv_sink(wide, out or new_folder(spark, "history_export"), header=header)
     return align.wide_to_long(wide, metrics)
 
 
-def history_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the chain-aligned day of history as headerless wide CSV; return it in long form."""
-    return _export(spark, tables_dir, align.CHAIN, header=False)
+def history_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Export the chain-aligned day of history as headerless wide CSV; return it in long form.
+
+    ``out`` names the CSV folder (the export fails if it exists); by default a
+    fresh folder under the session's checkpoint folder is used.
+    """
+    return _export(spark, tables_dir, align.CHAIN, header=False, out=out)
 
 
-def history_export_outer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history_export_outer_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Export the lossless day of history as wide CSV with a header line; return it in long form."""
-    return _export(spark, tables_dir, align.OUTER, header=True)
+    return _export(spark, tables_dir, align.OUTER, header=True, out=out)
 
 
 def history_csv_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:

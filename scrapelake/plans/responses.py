@@ -89,7 +89,9 @@ def response_samples_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def history_export_from_responses(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
+def history_export_from_responses(
+    spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB, out: str | None = None
+) -> DataFrame:
     """The chain-aligned history built from recorded range answers, written as headerless CSV."""
     decoded = _range_samples(spark, tables_dir).select(
         "metric", "series", F.col("labels")["job"].alias("job"), "ts", "value", *LATEST, "series_pos"
@@ -105,11 +107,13 @@ def history_export_from_responses(spark: SparkSession, tables_dir: str, job: str
     one = materialize(spark, one, "response_history")
     metrics = align.metric_names(one)
     wide = materialize(spark, align.align_wide(one, metrics, mode=align.CHAIN), "response_history_wide")
-    csv_io.csv_sink(wide, new_folder(spark, "history_export_from_responses"), header=False)
+    csv_io.csv_sink(wide, out or new_folder(spark, "history_export_from_responses"), header=False)
     return align.wide_to_long(wide, metrics)
 
 
-def snapshot_publish_from_polls(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
+def snapshot_publish_from_polls(
+    spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB, topic_path: str | None = None
+) -> DataFrame:
     """One snapshot message per recorded poll, from its instant answers; published to the topic stand-in."""
     rated = R.with_status(read_responses(spark, tables_dir).where(F.col("kind") == "instant"))
     valid = rated.where(F.col("status").isin(R.OK, R.EMPTY))
@@ -125,5 +129,5 @@ def snapshot_publish_from_polls(spark: SparkSession, tables_dir: str, job: str =
     ts = F.col("_time_text").try_cast(J.STREAM_TYPES["decimal(13,3)"])
     out = polls.select("batch_id", ts.alias("timestamp"), J.encode_snapshot(ts, F.col("values")).alias("payload"))
     out = materialize(spark, out, "poll_snapshots")
-    topic_sink(as_messages(out, "metric-snapshots", "payload"), path=new_folder(spark, "snapshot_topic"))
+    topic_sink(as_messages(out, "metric-snapshots", "payload"), path=topic_path or new_folder(spark, "snapshot_topic"))
     return out

@@ -50,8 +50,15 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str, job: str = SNAPSHO
     return rows.where(F.col("c.value").isNotNull()).select("tick", "c.metric", "timestamp", "c.value")
 
 
-def snapshot_publish(spark: SparkSession, tables_dir: str, job: str = SNAPSHOT_JOB) -> DataFrame:
-    """Read the samples as a stream and publish one snapshot message per ten-second tick."""
-    base = new_folder(spark, "snapshot_publish")
+def snapshot_publish(
+    spark: SparkSession, tables_dir: str, job: str = SNAPSHOT_JOB, state_dir: str | None = None
+) -> DataFrame:
+    """Read the samples as a stream and publish one snapshot message per ten-second tick.
+
+    ``state_dir`` holds the stream checkpoint, the staged samples and the topic
+    stand-in; running again with the same folder resumes without repeating
+    ticks.  By default a fresh folder is used.
+    """
+    base = state_dir or new_folder(spark, "snapshot_publish")
     stream = spark.readStream.schema(P.SAMPLES_SCHEMA).parquet(stream_glob(table_path(tables_dir, "metric_samples")))
     return P.publish_snapshots(spark, stream, f"{base}/state", f"{base}/topic", job)

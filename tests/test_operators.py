@@ -255,3 +255,16 @@ def test_tuned_conf_scales_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert big["spark.sql.shuffle.partitions"] == "100000"
     assert int(tuned_conf(1024**4, 100)["spark.sql.shuffle.partitions"]) == 8192
+
+
+def test_export_to_named_folder_refuses_second_run(spark, data_root):
+    from scrapelake.plans import history
+
+    tables = os.path.join(data_root, "sf0.001")
+    out = f"{shared_root(spark)}/named-export/{uuid.uuid4().hex}"
+    rows = history.history_export(spark, tables, out=out).count()
+    metrics = sorted({r.metric for r in history.history_export(spark, tables).collect()})
+    back = csv_io.read_wide_csv(spark, out, metrics)
+    assert back.count() * len(metrics) == rows
+    with pytest.raises(Exception):
+        history.history_export(spark, tables, out=out)
