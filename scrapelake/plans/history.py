@@ -66,31 +66,35 @@ def align_wide_outer(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
     return align.align_long(selected_history(spark, tables_dir, job), mode=align.OUTER)
 
 
-def _export(spark: SparkSession, tables_dir: str, mode: str, header: bool, out: str | None) -> DataFrame:
-    selected = selected_history(spark, tables_dir)
+def _export(
+    spark: SparkSession, tables_dir: str, mode: str, header: bool, out: str | None, job: str
+) -> DataFrame:
+    selected = selected_history(spark, tables_dir, job)
     metrics = align.metric_names(selected)
     wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
     csv_io.csv_sink(wide, out or new_folder(spark, "history_export"), header=header)
     return align.wide_to_long(wide, metrics)
 
 
-def history_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def history_export(spark: SparkSession, tables_dir: str, out: str | None = None, job: str = EXPORT_JOB) -> DataFrame:
     """Export the chain-aligned day of history as headerless wide CSV; return it in long form.
 
     ``out`` names the CSV folder (the export fails if it exists); by default a
     fresh folder under the session's checkpoint folder is used.
     """
-    return _export(spark, tables_dir, align.CHAIN, header=False, out=out)
+    return _export(spark, tables_dir, align.CHAIN, header=False, out=out, job=job)
 
 
-def history_export_outer_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def history_export_outer_csv(
+    spark: SparkSession, tables_dir: str, out: str | None = None, job: str = EXPORT_JOB
+) -> DataFrame:
     """Export the lossless day of history as wide CSV with a header line; return it in long form."""
-    return _export(spark, tables_dir, align.OUTER, header=True, out=out)
+    return _export(spark, tables_dir, align.OUTER, header=True, out=out, job=job)
 
 
-def history_csv_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history_csv_read_back(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
     """Write the export, read every headerless part back by the metric list, and unpivot it."""
-    selected = selected_history(spark, tables_dir)
+    selected = selected_history(spark, tables_dir, job)
     metrics = align.metric_names(selected)
     path = new_folder(spark, "history_export")
     csv_io.csv_sink(align.align_wide(selected, metrics, mode=align.CHAIN), path, header=False)
@@ -126,9 +130,9 @@ def history_export_per_instance(spark: SparkSession, tables_dir: str, job: str =
     )
 
 
-def stream_schema_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_schema_from_history(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
     """The snapshot decoder's declared fields, derived from the metrics the export keeps."""
-    metrics = selected_history(spark, tables_dir).select(F.col("metric").alias("field")).distinct()
+    metrics = selected_history(spark, tables_dir, job).select(F.col("metric").alias("field")).distinct()
     fields = metrics.select(
         F.row_number().over(Window.orderBy("field")).cast("int").alias("position"),
         "field",
