@@ -3,8 +3,9 @@
 Jobs that write (CSV exports, topic stand-ins, stores, streaming checkpoints)
 place their output under the session's ``spark.checkpoint.dir``, the shared
 folder a cluster names for lineage cuts and checkpoints.  A session without
-that setting (a laptop, a unit test) gets a fresh local folder once, so the
-same code runs on both.
+that setting gets a fresh local folder once when it runs in local mode (a
+laptop, a unit test); on a cluster the setting is required, because executors
+on other machines cannot see a local folder.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage for cluster runs")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="scrapelake-"))
     return sc.getCheckpointDir().rstrip("/")
 
