@@ -23,15 +23,20 @@ EXPORT_JOB = "orders-jvm"
 ONE_DAY = dt.timedelta(days=1)
 
 
-def selected_history(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:
-    """The export's selected samples over the trailing day that ends at the latest sample.
+def selected_history(
+    spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB, end: dt.datetime | None = None
+) -> DataFrame:
+    """The export's selected samples over the trailing day that ends at ``end``.
 
+    ``end`` defaults to the latest sample time, which costs a scan of the
+    ``ts`` column; a scheduled export passes its own end (such as now) instead.
     The selection is materialised once into the shared checkpoint folder: the
     metric list, the wide table and the written CSV all reuse it instead of
     scanning the samples again.
     """
     samples = read_samples(spark, tables_dir)
-    end = S.latest_sample_micros(samples)
+    if end is None:
+        end = S.latest_sample_micros(samples)
     if end is None:
         return samples.select("metric", "series_idx", "labels", "ts", "value").where(F.lit(False))
     return materialize(spark, S.select_job_metrics(samples, job, end, ONE_DAY), "selected_history")
@@ -67,29 +72,45 @@ def align_wide_outer(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
 
 
 def _export(
-    spark: SparkSession, tables_dir: str, mode: str, header: bool, out: str | None, job: str
+    spark: SparkSession,
+    tables_dir: str,
+    mode: str,
+    header: bool,
+    out: str | None,
+    job: str,
+    end: dt.datetime | None,
 ) -> DataFrame:
-    selected = selected_history(spark, tables_dir, job)
+    selected = selected_history(spark, tables_dir, job, end)
     metrics = align.metric_names(selected)
     wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
     csv_io.csv_sink(wide, out or new_folder(spark, "history_export"), header=header)
     return align.wide_to_long(wide, metrics)
 
 
-def history_export(spark: SparkSession, tables_dir: str, out: str | None = None, job: str = EXPORT_JOB) -> DataFrame:
+def history_export(
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    job: str = EXPORT_JOB,
+    end: dt.datetime | None = None,
+) -> DataFrame:
     """Export the chain-aligned day of history as headerless wide CSV; return it in long form.
 
     ``out`` names the CSV folder (the export fails if it exists); by default a
     fresh folder under the session's checkpoint folder is used.
     """
-    return _export(spark, tables_dir, align.CHAIN, header=False, out=out, job=job)
+    return _export(spark, tables_dir, align.CHAIN, header=False, out=out, job=job, end=end)
 
 
 def history_export_outer_csv(
-    spark: SparkSession, tables_dir: str, out: str | None = None, job: str = EXPORT_JOB
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    job: str = EXPORT_JOB,
+    end: dt.datetime | None = None,
 ) -> DataFrame:
     """Export the lossless day of history as wide CSV with a header line; return it in long form."""
-    return _export(spark, tables_dir, align.OUTER, header=True, out=out, job=job)
+    return _export(spark, tables_dir, align.OUTER, header=True, out=out, job=job, end=end)
 
 
 def history_csv_read_back(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB) -> DataFrame:

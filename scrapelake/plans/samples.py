@@ -54,16 +54,24 @@ def range_scan(
     return rows.select("metric", "labels", "series_idx", "ts", "value")
 
 
-def instant_scan(spark: SparkSession, tables_dir: str, lookback: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
-    """The current value of every series at the latest sample time."""
-    samples, end = _samples_and_end(spark, tables_dir)
-    return S.instant_scan(samples, end, lookback)
+def instant_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    lookback: dt.timedelta = dt.timedelta(minutes=5),
+    at: dt.datetime | None = None,
+) -> DataFrame:
+    """The current value of every series at ``at`` (default: the latest sample time)."""
+    samples = read_samples(spark, tables_dir)
+    return S.instant_scan(samples, at or S.latest_sample_micros(samples), lookback)
 
 
-def current_snapshot(spark: SparkSession, tables_dir: str, job: str = ORDERS_JOB) -> DataFrame:
-    """One producer poll at the latest sample time: each accepted metric's current value."""
-    samples, end = _samples_and_end(spark, tables_dir)
-    return Sn.current_snapshot(samples, job, end).select("metric", "value", "timestamp")
+def current_snapshot(
+    spark: SparkSession, tables_dir: str, job: str = ORDERS_JOB, at: dt.datetime | None = None
+) -> DataFrame:
+    """One producer poll at ``at`` (default: the latest sample time): each accepted metric's current value."""
+    samples = read_samples(spark, tables_dir)
+    at = at or S.latest_sample_micros(samples)
+    return Sn.current_snapshot(samples, job, at).select("metric", "value", "timestamp")
 
 
 def sample_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

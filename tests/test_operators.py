@@ -268,3 +268,17 @@ def test_export_to_named_folder_refuses_second_run(spark, data_root):
     assert back.count() * len(metrics) == rows
     with pytest.raises(Exception):
         history.history_export(spark, tables, out=out)
+
+
+def test_jobs_take_an_explicit_end(spark, data_root):
+    from scrapelake.plans import history
+    from scrapelake.plans import samples as sample_jobs
+
+    tables = os.path.join(data_root, "sf0.001")
+    latest = spark.read.parquet(os.path.join(tables, "metric_samples.parquet")).agg(F.max("ts")).first()[0]
+    latest = latest.replace(tzinfo=UTC) if latest.tzinfo is None else latest
+    implicit = sorted(map(tuple, history.history_export(spark, tables).collect()), key=repr)
+    explicit = sorted(map(tuple, history.history_export(spark, tables, end=latest).collect()), key=repr)
+    assert implicit == explicit
+    later = sample_jobs.instant_scan(spark, tables, at=latest + dt.timedelta(minutes=10)).count()
+    assert later == 0
