@@ -282,3 +282,48 @@ def test_jobs_take_an_explicit_end(spark, data_root):
     assert implicit == explicit
     later = sample_jobs.instant_scan(spark, tables, at=latest + dt.timedelta(minutes=10)).count()
     assert later == 0
+
+
+sample_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b"]),
+        st.integers(0, 1),
+        st.integers(0, 2),
+        st.sampled_from(["1", "10", "9", "NaN"]),
+        st.integers(0, 3),
+        st.booleans(),
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(sample_rows)
+def test_dedup_matches_brute_force(spark, rows):
+    data = [
+        (m, {"job": "j"} if has_labels else None, idx, at(ts), value, at(100 + ing))
+        for m, idx, ts, value, ing, has_labels in rows
+    ]
+    expected = {}
+    for row in data:
+        key = (row[0], row[2], row[3])
+        rank = (row[5], row[4], row[1] is not None)
+        if key not in expected or rank > expected[key][0]:
+            expected[key] = (rank, row)
+    want = sorted((k, v[1][4], v[1][5]) for k, v in expected.items())
+    counts = {}
+    for row in data:
+        counts[(row[0], row[2], row[3])] = counts.get((row[0], row[2], row[3]), 0) + 1
+    df = frame(spark, data)
+
+    def norm(t):
+        return t.replace(tzinfo=UTC) if t.tzinfo is None else t
+
+    for copies in (False, True):
+        got = S.dedup_samples(df, copies=copies).collect()
+        assert sorted(((r.metric, r.series_idx, norm(r.ts)), r.value, norm(r.ingested_at)) for r in got) == want
+        for r in got:
+            assert (r.labels is not None) == expected[(r.metric, r.series_idx, norm(r.ts))][0][2]
+            if copies:
+                assert r.copies == counts[(r.metric, r.series_idx, norm(r.ts))]
