@@ -327,3 +327,11 @@ def test_dedup_matches_brute_force(spark, rows):
             assert (r.labels is not None) == expected[(r.metric, r.series_idx, norm(r.ts))][0][2]
             if copies:
                 assert r.copies == counts[(r.metric, r.series_idx, norm(r.ts))]
+
+
+def test_wide_table_rejects_case_clashes(spark):
+    sel = selected(spark, [("App_Hits", 1, "1"), ("app_hits", 1, "2")])
+    with pytest.raises(ValueError):
+        align.align_wide(sel)
+    long = align.align_long(sel)
+    assert sorted(r.metric for r in long.collect()) == ["App_Hits", "app_hits"]
