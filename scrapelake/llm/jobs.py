@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapelake.llm import decontamination, line_rules, mixing, url_filter
+from scrapelake.llm import decontamination, line_rules, mixing, quality, toxicity, url_filter
 from scrapelake.workspace import table_path
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -17,6 +17,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def held_out() -> Column:
+    """Whether a document is kept for measuring classifiers: one in five, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every crawled page with its host, path, the rule that decides and the verdict."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES, keep=["page_id"])
@@ -49,3 +54,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.plan_copies(_table(spark, tables_dir, "documents"), MIX_WEIGHTS, MIX_BUDGET, MIX_MOST)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken, "source", "copies")
+
+
+def _scored(scores: DataFrame, limit: float) -> DataFrame:
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned from labels outside the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    weights = quality.fit_quality(docs, _table(spark, tables_dir, "labels").where(~held_out()))
+    return _scored(quality.score_quality(docs, weights, keep=["doc_id"]), limit=0.3)
+
+
+def document_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from labels outside the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out()))
+    return _scored(toxicity.score_toxicity(docs, model, keep=["doc_id"]), limit=0.5)

@@ -9,7 +9,7 @@ columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,7 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return _mix(values + np.uint64((salt * _BASE + 0x632BE59BD9B4E019) % 2**64))
 
 
-def _codes(separators: bytes, lower: bool) -> np.ndarray:
+def byte_codes(separators: bytes, lower: bool) -> np.ndarray:
     """A random 64-bit code per byte value, 0 for separators."""
     codes = mix(np.arange(256, dtype=np.uint64), salt=77)
     if lower:
@@ -46,10 +46,10 @@ def _codes(separators: bytes, lower: bool) -> np.ndarray:
 
 _NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 SPACE = b" \t\n\v\f\r"
-SPACE_CODES = _codes(SPACE, lower=False)
-SPACE_LOWER_CODES = _codes(SPACE, lower=True)
-LINE_CODES = _codes(b"\n", lower=False)
-ALPHANUMERIC_CODES = _codes(_NOT_ALPHANUMERIC, lower=True)
+SPACE_CODES = byte_codes(SPACE, lower=False)
+SPACE_LOWER_CODES = byte_codes(SPACE, lower=True)
+LINE_CODES = byte_codes(b"\n", lower=False)
+ALPHANUMERIC_CODES = byte_codes(_NOT_ALPHANUMERIC, lower=True)
 
 
 def word_count(text: str) -> Column:
@@ -81,12 +81,14 @@ def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """Words of some rows in order: their hashes, and where each row's words begin (one more entry than rows).
 
-    ``starts`` has the offset of each word's first byte.
+    ``starts`` has the offset of each word's first byte, ``prefixes`` a row of
+    hashes per prefix length asked for.
     """
 
     hashes: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
+    prefixes: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -109,10 +111,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Words:
-    """Split rows into words at bytes whose code is 0 and hash each word over the codes of its bytes."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, prefixes: Sequence[int] = ()) -> Words:
+    """Split rows into words at bytes whose code is 0 and hash each word over the codes of its bytes.
+
+    For each length in ``prefixes`` the words' first bytes are hashed too;
+    shorter words count whole.
+    """
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64), np.zeros((len(prefixes), 0), np.uint64))
     inside = codes[data] != 0 if len(data) <= PIECE_BYTES else (codes != 0)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -121,7 +127,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Word
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    hashes = np.empty(len(starts), np.uint64)
+    hashes = np.empty((1 + len(prefixes), len(starts)), np.uint64)
     done = 0
     while done < len(starts):
         at = starts[done]
@@ -132,9 +138,13 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Word
         terms = codes[data[at:stop]] * power[: stop - at]
         sums = np.cumsum(terms, dtype=np.uint64)
         a, b = starts[done:upto] - at, ends[done:upto] - at
-        hashes[done:upto] = (sums[b] - sums[a] + terms[a]) * inverse[a]
+        before, scale = sums[a] - terms[a], inverse[a]
+        hashes[0, done:upto] = (sums[b] - before) * scale
+        for k, length in enumerate(prefixes, start=1):
+            hashes[k, done:upto] = (sums[np.minimum(b, a + length - 1)] - before) * scale
         done = upto
-    return Words(_mix(hashes), np.searchsorted(starts, offsets), starts)
+    hashes = _mix(hashes)
+    return Words(hashes[0], np.searchsorted(starts, offsets), starts, hashes[1:])
 
 
 def column_words(column: pa.Array, codes: np.ndarray) -> Words:
