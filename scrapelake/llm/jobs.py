@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapelake.llm import decontamination, line_rules, mixing, quality, toxicity, url_filter
+from scrapelake.llm import decontamination, jaccard, line_rules, mixing, quality, toxicity, url_filter
 from scrapelake.workspace import table_path
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -72,3 +72,8 @@ def document_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out()))
     return _scored(toxicity.score_toxicity(docs, model, keep=["doc_id"]), limit=0.5)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: sets of four-word shingles that share 85 % of their union."""
+    return jaccard.link_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)

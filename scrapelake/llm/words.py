@@ -172,12 +172,13 @@ def list_column(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
-def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most so many text bytes, one row at least."""
+def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 * PIECE_BYTES, most_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most so many rows and text bytes, one row at least."""
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)
+        upto = min(upto, at + most_rows)
         yield batch.slice(at, upto - at)
         at = upto
 
