@@ -12,8 +12,10 @@ is cut into d + r blocks; of a pair that links, r blocks at least are equal.
    set has r or more of them.
 3. Each bucket of nodes has a hub.  Every node is first compared with the hub
    it shares most blocks with, which settles most groups with one link a node.
-4. In buckets that still hold several components, all pairs across components
-   are compared by small sketches, in bounded chunks, and then by their sets.
+4. In buckets that still hold several components, nodes are compared across
+   components by small sketches, in bounded chunks, and then by their sets.
+   First each node names its nearest partner of a bucket, which joins most of
+   what belongs together; then all pairs that are left get their turn.
 
 Nothing is sampled or capped: every linked pair ends up in one component.
 """
@@ -96,9 +98,9 @@ def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Two to four bits per element, a power of two in all, so that a large sketch folds onto a small one."""
+    """Four to eight bits per element, a power of two in all, so that a large sketch folds onto a small one."""
     sizes = np.diff(bounds)
-    words = 1 << np.ceil(np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64)
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 16) / 16)).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(words)])
     row = np.repeat(np.arange(len(sizes)), sizes)
     bit = mix(hashes, 7)
@@ -204,8 +206,8 @@ def _most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return np.where(100 * np.minimum(a, b) >= percent * np.maximum(a, b), (100 - percent) * (a + b) // (100 + percent), -1)
 
 
-def _close_pairs(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of nodes in different components whose sketches allow a link."""
+def _close_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of nodes in different components whose sketches allow a link: all, or each node's nearest one."""
     nodes, components, sizes = (rows[c].to_numpy() for c in ("node", "component", "n_shingles"))
     sketches = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
     widths = np.array([len(s) for s in sketches])
@@ -217,13 +219,17 @@ def _close_pairs(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
             most = _most_apart(sizes[i], sizes[same], percent)
             maybe = np.flatnonzero((most >= 0) & (components[same] != components[i]) & (nodes[same] > nodes[i]))
             if len(maybe):
-                near = maybe[_bits_apart(sketches[i], stacked[maybe]) <= most[maybe]]
-                yield from ((int(nodes[i]), int(nodes[j])) for j in same[near])
+                apart = _bits_apart(sketches[i], stacked[maybe])
+                near = apart <= most[maybe]
+                if nearest:
+                    near &= np.arange(len(maybe)) == apart.argmin()
+                yield from ((int(nodes[i]), int(nodes[j])) for j in same[maybe[near]])
 
 
-def _pairs_across(buckets: DataFrame, components: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(buckets: DataFrame, components: DataFrame, sketches: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes that share a block, lie in different components and have sketches that allow a link.
 
+    With ``nearest`` each node names only its nearest partner of a bucket.
     Large buckets are dealt out in chunks, and each pair of chunks is compared
     by itself, so no task holds more than two of them.
     """
@@ -247,7 +253,7 @@ def _pairs_across(buckets: DataFrame, components: DataFrame, sketches: DataFrame
             # The last group waits for the next batch, to see whether it goes on.
             done = len(bounds) - 1 if batch is None else len(bounds) - 2
             held = rows.iloc[bounds[done] :]
-            pairs = {pair for a, b in zip(bounds[:done], bounds[1:], strict=False) for pair in _close_pairs(rows.iloc[a:b], percent)}
+            pairs = {pair for a, b in zip(bounds[:done], bounds[1:], strict=False) for pair in _close_pairs(rows.iloc[a:b], percent, nearest)}
             yield pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
 
     place = ["key", "first", "second"]
@@ -321,8 +327,14 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     hubs = hubs.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
     links = materialize(spark, _verified(hubs, sets, percent), "shingle-links")
     sketches = pick(members).select("node", "n_shingles", "sketch").dropDuplicates(["node"])
-    rest = _verified(_pairs_across(buckets, connected_components(links), sketches, percent), sets, percent)
-    components = connected_components(links.union(rest))
+    sketches = materialize(spark, sketches, "set-sketches")
+    components = connected_components(links)
+    for nearest in (True, False):
+        more = _verified(_pairs_across(buckets, components, sketches, percent, nearest), sets, percent)
+        more = materialize(spark, more, "shingle-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            components = connected_components(links)
 
     of_component = nodes.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
     of_component = of_component.select("node", "first_id", F.coalesce("component", "node").alias("component"))
@@ -333,7 +345,10 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every component, with the columns it came with; ids must be unique."""
+    """The document with the smallest id of every component, with the columns it came with.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     linked = link_documents(docs, text, doc_id, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("row_id"))
     dropped = checked_broadcast(linked, "near-copies")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapelake.llm import decontamination, jaccard, line_rules, mixing, quality, toxicity, url_filter
+from scrapelake.llm import decontamination, jaccard, line_rules, mixing, quality, toxicity, training_order, url_filter
 from scrapelake.workspace import table_path
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -17,6 +19,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def vocabulary_path() -> str:
+    """The vocabulary that jobs write tokens with, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def held_out() -> Column:
     """Whether a document is kept for measuring classifiers: one in five, by its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -77,3 +84,8 @@ def document_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: sets of four-word shingles that share 85 % of their union."""
     return jaccard.link_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as token shards in training order, and the place of each."""
+    return training_order.write_training_order(_table(spark, tables_dir, "documents"), vocabulary_path())
