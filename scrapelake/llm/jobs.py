@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapelake.llm import decontamination, jaccard, line_rules, mixing, quality, toxicity, training_order, url_filter
+from scrapelake.llm import conversations, decontamination, jaccard, line_rules, mixing, quality, toxicity, training_order, url_filter
+from scrapelake.llm import personal_data as finder
 from scrapelake.workspace import table_path
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -89,3 +90,24 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as token shards in training order, and the place of each."""
     return training_order.write_training_order(_table(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the strict forms, their digest, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = finder.find_personal_data(docs, finder.fit_proposals(docs), keep=["doc_id"])
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, finder.KINDS), F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged conversations in chat markup, without those that only begin or repeat another."""
+    turns = _table(spark, tables_dir, "conversations")
+    return conversations.render_conversations(conversations.maximal_conversations(turns))
