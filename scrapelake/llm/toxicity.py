@@ -155,7 +155,7 @@ def _count_entries(sample: DataFrame, wanted: np.ndarray | None = None) -> tuple
     ``LEAST_DOCUMENTS`` documents are left out.
     """
     schema = StructType([StructField(n, LongType()) for n in ("hash", "fold", "documents")])
-    shared = None if wanted is None else sample.sparkSession.sparkContext.broadcast(wanted)
+    shared = None if wanted is None else sample.sparkSession.sparkContext.broadcast(Lexicon(wanted, np.ones(len(wanted))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +164,7 @@ def _count_entries(sample: DataFrame, wanted: np.ndarray | None = None) -> tuple
                 rows = np.tile(words.row_of_word(), 1 + len(PREFIXES))
                 hashes = np.concatenate([words.hashes, *words.prefixes])
                 if shared is not None:
-                    chosen = np.isin(hashes, shared.value)
+                    chosen = shared.value.weights(hashes) > 0
                     hashes, rows = hashes[chosen], rows[chosen]
                 folds = np.array(part.column(1), np.int64) % FOLDS
                 once = np.unique(np.rec.fromarrays([hashes, rows], names="hash,row"))
