@@ -113,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text
                 examples += [(u, v, y) for (u, v), y in zip(_features(part.column(0)), part.column(1).to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array([fit_weights(examples).tobytes()], pa.binary())], names=["weights"])
 
-    rows = sample.orderBy("place", "text").select("text", "label").coalesce(1)
+    rows = sample.coalesce(1).sortWithinPartitions("place", "text").select("text", "label")
     found = rows.mapInArrow(learn, StructType([StructField("weights", BinaryType())])).collect()
     return np.frombuffer(found[0][0], np.float32) if found else np.zeros((1 << WEIGHT_BITS) + 1, np.float32)
 
