@@ -25,7 +25,7 @@ from scrapelake.llm.words import word_count
 from scrapelake.workspace import materialize
 
 # Documents per bucket at each level of the tree.
-FAN_IN = 20_000
+FAN_IN = 4_000
 # A share this close to 0 or 1 is taken as reached.
 ROUNDING = 1e-12
 
