@@ -155,7 +155,7 @@ def _count_entries(sample: DataFrame, wanted: np.ndarray | None = None) -> tuple
     ``LEAST_DOCUMENTS`` documents are left out.
     """
     schema = StructType([StructField(n, LongType()) for n in ("hash", "fold", "documents")])
-    shared = None if wanted is None else sample.sparkSession.sparkContext.broadcast(Lexicon(wanted, np.ones(len(wanted))))
+    shared = None if wanted is None else sample.sparkSession.sparkContext.broadcast(Lexicon(np.sort(wanted), np.ones(len(wanted))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
