@@ -46,8 +46,13 @@ def payload_text(value: Column) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object; null when the text is not valid JSON or not an object."""
-    return F.json_object_keys(text)
+    """Top-level keys of a JSON object; null when the text is not valid JSON or not an object.
+
+    The parser stops at the closing brace, so the text is also read as the only
+    member of an array, which fails if anything follows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(text))
 
 
 def json_timestamp(text: Column) -> Column:

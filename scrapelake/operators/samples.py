@@ -48,9 +48,9 @@ def micros(span: Span) -> int:
     return int(span)
 
 
-def latest_sample_micros(samples: DataFrame) -> int | None:
-    """Latest sample time in epoch microseconds; reads only the ``ts`` column."""
-    return samples.agg(F.max(F.unix_micros("ts"))).first()[0]
+def latest_sample_micros(samples: DataFrame) -> int:
+    """Latest sample time in epoch microseconds, 0 without samples; reads only the ``ts`` column."""
+    return samples.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
 
 
 def newest_first() -> Column:

@@ -37,8 +37,6 @@ def selected_history(
     samples = read_samples(spark, tables_dir)
     if end is None:
         end = S.latest_sample_micros(samples)
-    if end is None:
-        return samples.select("metric", "series_idx", "labels", "ts", "value").where(F.lit(False))
     return materialize(spark, S.select_job_metrics(samples, job, end, ONE_DAY), "selected_history")
 
 

@@ -32,11 +32,9 @@ def tuned_conf(
     data_bytes: int,
     total_cores: int,
     target_partition_bytes: int = 128 * MIB,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Settings for a job reading ``data_bytes`` on ``total_cores`` executor cores."""
     partitions = max(2 * total_cores, math.ceil(data_bytes / target_partition_bytes))
-    partitions = min(partitions, max_partitions)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

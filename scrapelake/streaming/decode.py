@@ -15,14 +15,13 @@ def decode_stream(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def console_sink(stream: DataFrame, checkpoint: str, available_now: bool = True, rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch to the console in append mode."""
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", "false")
-        .option("numRows", rows)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Print the first rows of each micro-batch; only those travel to the driver."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    writer = stream.writeStream.foreachBatch(show).outputMode("append").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

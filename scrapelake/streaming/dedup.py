@@ -17,16 +17,14 @@ from scrapelake.operators.messages import MESSAGE_ID, copies_key
 from scrapelake.streaming.runner import for_each_available
 
 
-def dedup_stream(messages: DataFrame, log_path: str, checkpoint: str, broker_delay: str = "10 minutes") -> str:
+def dedup_stream(messages: DataFrame, log_path: str, checkpoint: str) -> str:
     """Run the de-duplicating aggregate over all available messages into a change log.
 
-    A row read twice at one (partition, offset) is one message; that check
-    keeps state only while the broker time is within ``broker_delay`` of the
-    newest message seen.
+    Every message counts, however old: a topic holds one message per
+    (partition, offset) and the stream's checkpoint reads each of them once.
     """
-    once = messages.withWatermark("kafka_ts", broker_delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
     state = (
-        once.where(F.col("value").isNotNull())
+        messages.where(F.col("value").isNotNull())
         .groupBy(copies_key(F.col("value")).alias("content"))
         .agg(F.min(F.struct(*MESSAGE_ID, "kafka_ts")).alias("first"), F.count(F.lit(1)).alias("copies"))
     )

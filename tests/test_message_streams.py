@@ -33,6 +33,17 @@ def test_dedup_state_survives_restart(spark, data_root):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_dedup_keeps_messages_older_than_those_seen_before(spark, data_root):
+    base = f"{shared_root(spark)}/dedup-late/{uuid.uuid4().hex}"
+    messages = read_messages(spark, os.path.join(data_root, "sf0.01"))
+    cut = messages.agg(F.percentile_approx("kafka_ts", 0.5)).first()[0]
+    for part, chosen in enumerate([F.col("kafka_ts") > F.lit(cut), F.col("kafka_ts") <= F.lit(cut)]):
+        messages.where(chosen).write.parquet(f"{base}/topic/part={part}")
+        Dd.dedup_stream(topic_source(spark, path=f"{base}/topic"), f"{base}/log", f"{base}/ck")
+    streamed, batch = Dd.current_copies(spark, f"{base}/log"), M.first_copies(messages).drop("content")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
 def test_payload_stream_resumes_without_repeats(spark, data_root):
     base = f"{shared_root(spark)}/payload-restart/{uuid.uuid4().hex}"
     messages, cut = _split_topic(spark, data_root, base)

@@ -23,7 +23,7 @@ def test_message_job_matches_sql(spark, data_root, scale, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
-def test_console_sink_prints_decoded_rows(spark, data_root):
+def test_console_sink_prints_decoded_rows(spark, data_root, capsys):
     import uuid
 
     from scrapelake.functions import json as J
@@ -38,7 +38,12 @@ def test_console_sink_prints_decoded_rows(spark, data_root):
     assert decoded.columns[0] == "timestamp" and decoded.count() == total
     schema = J.snapshot_schema(messages.declared_fields(read_catalog(spark, tables)))
     stream = topic_source(spark, path=os.path.join(tables, "snapshot_messages.parquet"))
-    query = D.console_sink(D.decode_stream(stream, schema), f"{shared_root(spark)}/console/{uuid.uuid4().hex}")
+    checkpoint = f"{shared_root(spark)}/console/{uuid.uuid4().hex}"
+    capsys.readouterr()
+    query = D.console_sink(D.decode_stream(stream, schema), checkpoint)
     query.awaitTermination()
-    assert sum(p["numInputRows"] for p in query.recentProgress) == total
-    assert query.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert printed[0].split("|")[1].strip() == "timestamp" and len(printed) == 1 + min(20, total)
+    again = D.console_sink(D.decode_stream(stream, schema), checkpoint)
+    again.awaitTermination()
+    assert "|" not in capsys.readouterr().out, "all messages were read the first time"

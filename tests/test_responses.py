@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrapelake.plans import responses, responses_sql
+from scrapelake.sources import responses as responses_source
 from tests.compare import assert_same
 
 CASES = [
@@ -45,3 +46,13 @@ def test_poll_snapshots_match_sql(spark, data_root, scale):
     for row in first:
         assert json.loads(row.payload)["timestamp"] == float(row.timestamp)
     assert_same(_parsed_payloads(published), tables, responses_sql.SNAPSHOT_PUBLISH_FROM_POLLS_SQL)
+
+
+def test_only_whole_objects_count_as_answers(spark):
+    """A made-up answer, cut off at every place, and texts around it."""
+    body = '{"status":"success","data":{"resultType":"vector","result":[{"metric":{"__name__":"up"},"value":[1.5,"1"]}]}}'
+    cases = [(body[:n], "malformed") for n in range(len(body))]
+    cases += [(body, "ok"), (body + " x", "malformed"), (body + body, "malformed"), ('{"data":"x"}', "api_error"), ("[1]", "malformed")]
+    frame = spark.createDataFrame([(200, text, status) for text, status in cases], "http_status int, body string, expected string")
+    wrong = responses_source.with_status(frame).where("status != expected").select("body", "status").collect()
+    assert not wrong
