@@ -24,6 +24,14 @@ def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
     return others.union(least.select("node", "least")).where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge leads from a node with no other edge to the smallest node of its component."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("root"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root"))
+    return nodes.where("leaf > 1 OR (leaf = 1 AND root = 1)").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of each node that has an edge: ``node``, ``component`` (its smallest node).
 
@@ -34,12 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in edges.columns[:2])
     current = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     current = materialize(spark, current.where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "component-edges")
-    seen = None
-    while True:
-        state = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == seen:
-            break
-        seen = state
+    while not _settled(current):
         current = materialize(spark, _star(_star(current, both_ways=True), both_ways=False), "component-edges")
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", "node"))

@@ -333,8 +333,8 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         more = _verified(_pairs_across(buckets, components, sketches, percent, nearest), sets, percent)
         more = materialize(spark, more, "shingle-links")
         if not more.isEmpty():
-            links = links.union(more)
-            components = connected_components(links)
+            # Components so far are stars already, which new links only have to join.
+            components = connected_components(components.select("node", "component").union(more))
 
     of_component = nodes.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
     of_component = of_component.select("node", "first_id", F.coalesce("component", "node").alias("component"))
