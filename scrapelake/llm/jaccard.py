@@ -296,19 +296,21 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     def describe(part: pa.RecordBatch) -> list[pa.Array]:
         hashes, bounds = shingle_sets(part.column(0), size)
-        return [part.column(1), pa.array(np.diff(bounds)), _signed(set_hashes(hashes, bounds)), pa.array(parity_sketches(hashes, bounds), pa.binary())]
-
-    def keys_of(part: pa.RecordBatch) -> list[pa.Array]:
-        hashes, bounds = shingle_sets(part.column(0), size)
+        nodes = set_hashes(hashes, bounds)
         keys, rows = block_keys(hashes, bounds, bands)
-        return [_signed(keys), _signed(set_hashes(hashes, bounds)[rows])]
+        # Of equal sets read together, only the first brings its keys.
+        first = np.zeros(len(nodes), bool)
+        first[np.unique(nodes, return_index=True)[1]] = True
+        keys, rows = keys[first[rows]], rows[first[rows]]
+        blocks = list_column(keys[np.argsort(rows, kind="stable")].view(np.int64), np.bincount(rows, minlength=len(nodes)), pa.int64())
+        return [part.column(1), pa.array(np.diff(bounds)), _signed(nodes), pa.array(parity_sketches(hashes, bounds), pa.binary()), blocks]
 
     def sets_of(part: pa.RecordBatch) -> list[pa.Array]:
         hashes, bounds = shingle_sets(part.column(0), size)
         return [part.column(1), _signed(set_hashes(hashes, bounds)), list_column(hashes.view(np.int64), np.diff(bounds), pa.int64())]
 
-    members = materialize(spark, _map_texts(source, f"doc_id {id_type}, n_shingles long, node long, sketch binary", describe), "shingle-sets")
-    buckets = materialize(spark, _buckets(_map_texts(source, "key long, node long", keys_of)), "shared-blocks")
+    members = materialize(spark, _map_texts(source, f"doc_id {id_type}, n_shingles long, node long, sketch binary, blocks array<long>", describe), "shingle-sets")
+    buckets = materialize(spark, _buckets(members.select(F.explode("blocks").alias("key"), "node")), "shared-blocks")
 
     # One document stands for all copies of a set.
     all_nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -320,7 +322,8 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def pick(rows: DataFrame) -> DataFrame:
         return rows.join(of_node, (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).drop("wanted", "first_id")
 
-    sets = _map_texts(source, f"doc_id {id_type}, node long, hashes array<long>", sets_of)
+    chosen = source.join(of_node.select("first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    sets = _map_texts(chosen, f"doc_id {id_type}, node long, hashes array<long>", sets_of)
     sets = materialize(spark, pick(sets).select("node", "hashes").dropDuplicates(["node"]), "shingle-lists")
 
     hubs = buckets.where("node != hub").groupBy("node", "hub").count()
