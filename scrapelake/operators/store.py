@@ -50,11 +50,11 @@ def applied_batches(spark: SparkSession, store: str) -> set:
     return {r[0] for r in spark.read.parquet(ledger).select("batch").collect()}
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, writers_per_hour: int = 16) -> None:
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge one batch of sample rows into the store, rewriting only the hours it touches.
 
-    Each hour is written by up to ``writers_per_hour`` tasks (rows spread by a
-    hash of their series), so a heavy hour never lands in a single task.
+    Adaptive execution deals each hour's rows to as many tasks as their size
+    asks for, so a heavy hour never lands in a single task.
     """
     rows = batch.select(*STORE_COLUMNS).withColumn(PARTITION, epoch_hour(F.col("ts")))
     hours = [r[0] for r in rows.select(PARTITION).distinct().collect()]
@@ -68,7 +68,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, writers_per_h
     merged = S.dedup_samples(union).select(*STORE_COLUMNS).withColumn(PARTITION, epoch_hour(F.col("ts")))
     merged = materialize(spark, merged, "store_merge")
     (
-        merged.repartition(PARTITION, F.pmod(F.hash("metric", "series_idx"), F.lit(writers_per_hour)))
+        merged.hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

@@ -13,6 +13,7 @@ from scrapelake.operators import health as Hl
 from scrapelake.operators import samples as S
 from scrapelake.operators import snapshots as Sn
 from scrapelake.operators import store as St
+from scrapelake.operators.joins import DEFAULT_MAX_ROWS
 from scrapelake.sources.tables import read_catalog, read_samples
 from scrapelake.workspace import new_folder
 
@@ -33,7 +34,7 @@ def time_range_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored row of each metric's first series (lowest series_idx), whatever its labels."""
-    return S.first_series(read_samples(spark, tables_dir))
+    return S.first_series(read_samples(spark, tables_dir), broadcast_max_rows=DEFAULT_MAX_ROWS)
 
 
 def job_filter(spark: SparkSession, tables_dir: str, job: str = ORDERS_JOB) -> DataFrame:
