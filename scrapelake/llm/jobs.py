@@ -36,7 +36,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's repetition counts and whether the quality rules keep it."""
+    """Every document's repetition counts, whether the quality rules keep it, and its text without common lines."""
     return line_rules.judge_documents(_table(spark, tables_dir, "documents"))
 
 

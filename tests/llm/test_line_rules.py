@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from scrapelake.llm.line_rules import judge_documents
+import pytest
+
+from scrapelake.llm.line_rules import judge_documents, remove_common_lines
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,5 +44,24 @@ def test_common_lines_deplete_all_but_the_first_document(spark):
     assert all(row.kept for row in judge_documents(elsewhere, max_documents=20).collect())
 
 
+@pytest.mark.parametrize("most_shared", [1000, 0])
+def test_common_lines_are_taken_out_of_the_texts(spark, most_shared):
+    rng = random.Random(3)
+    own = [prose(rng, 60).strip() for _ in range(12)]
+    texts = [f"All rights  reserved, {1990 + k}\n\n{body}\nüber uns und MEHR davon\n{'short line' if k % 2 else ''}" for k, body in enumerate(own)]
+    texts += ["über uns und mehr davon", "all rights reserved, 2007\nüber uns und mehr davon\n", None, ""]
+    rows = remove_common_lines(documents(spark, texts, sources=["host"]), max_documents=5, most_shared=most_shared).collect()
+    found = {row.doc_id: (row.text, row.common_words) for row in rows}
+    assert found.pop(0) == (texts[0], 0)
+    rest = {k: (f"\n{own[k]}\n{'short line' if k % 2 else ''}", 9) for k in range(1, 12)}
+    assert found == rest | {12: ("", 5), 13: ("", 9), 14: (None, 0), 15: ("", 0)}
+
+
+def test_a_rest_below_the_least_length_is_rejected(spark):
+    notice = "one two three four five six seven eight nine ten " * 2
+    docs = documents(spark, [f"{notice}\n{prose(random.Random(k), 40)}" for k in range(8)], sources=["host"])
+    assert {row.doc_id for row in judge_documents(docs, max_documents=5).collect() if row.kept} == {0}
+
+
 def test_no_documents(spark):
     assert judge_documents(documents(spark, ["x"]).limit(0)).count() == 0
