@@ -102,11 +102,11 @@ def _overlaps(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
 def proposals(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans in other forms that may be personal data, apart from strict ones."""
     found = []
-    lower = None
     for kind, pattern in _LOOSE.items():
         if kind == "email":
+            # Every match has one of these, and looking for them takes far less time than the pattern.
             lower = text.lower()
-            if not ("(at" in lower or "[at" in lower or "( at" in lower or "[ at" in lower or " dot " in lower):
+            if not any(at in lower for at in (" at ", "(at", "[at", "( at", "[ at")):
                 continue
         elif kind == "ip" and "." not in text:
             continue

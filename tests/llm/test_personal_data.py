@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from scrapelake.llm.personal_data import find_personal_data, find_spans, fit_proposals, passes_luhn, redact, strict_spans
+from scrapelake.llm.personal_data import find_personal_data, find_spans, fit_proposals, passes_luhn, proposals, redact, strict_spans
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 PIECES = ["a.b@c.de", "@", "x@y", "a@b@c-d.e.f", "1.2.3.4", "256.1.1.1", "0001.2.3.04", "1.2.3.4.5.6.7.8", "4539 1488 0343 6467", "4539148803436468", "45391488-03436467 1",
@@ -44,6 +44,13 @@ def test_check_sum(number):
     assert passes_luhn(digits) and not passes_luhn(digits[:-1] + str((int(digits[-1]) + 1) % 10))
 
 
+@pytest.mark.parametrize("at", [" at ", " AT ", "(at)", " (at) ", "[ at ]", " [at] "])
+@pytest.mark.parametrize("dot", [".", " dot ", "(dot)", " [dot] ", "[ DOT ]"])
+def test_every_written_out_address_is_proposed(at, dot):
+    address = f"jane{at}mail{dot}org"
+    assert ("email", 6, 6 + len(address)) in proposals(f"Write {address}", [])
+
+
 def test_other_forms_are_learned_from_rewritten_spans(spark):
     rng = random.Random(12)
     texts = list(ODD_TEXTS)
