@@ -8,7 +8,10 @@ overlapping proposals with a high enough calibrated score the best is taken.
 
 The trees need no labelled data: they learn from a bounded sample of documents,
 in which strict spans are rewritten in other forms as examples of personal
-data, and all other proposals are taken as examples of harmless text.
+data.  Examples of harmless text are proposals that can't be personal data by
+their form (failed check sums, hex strings, dates, versions, ends of
+sentences), found in the documents or made from the strict spans; these never count.  Any
+other proposal may be personal data and is not learned from.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from scrapelake.llm.trees import CalibratedTrees, fit_calibrated
+from scrapelake.llm.trees import FOLDS, CalibratedTrees, fit_calibrated
 from scrapelake.llm.words import with_text_columns
 from scrapelake.workspace import materialize
 
@@ -53,12 +56,20 @@ _CUES = {
     "card": re.compile(r"card|visa|credit|karte|carte|tarjeta|iban|account|konto", re.IGNORECASE),
     "phone": re.compile(r"phone|\btel|call|mobil|fax|anruf|appel|llam", re.IGNORECASE),
 }
+_AT, _DOT = (" (at) ", " at ", "[at]", "(at)", " [at] "), (".", " dot ", "[dot]", " (dot) ")
 _REWRITES = {
-    "email": [("@", " (at) "), ("@", " at "), ("@", "[at]")],
     "ip": [(".", "[.]"), (".", "(.)")],
     "card": [("", "."), ("", "/"), ("", "  ")],
     "phone": [("+", "00"), ("+", ""), ("+", "0")],
 }
+# Forms that are no personal data, whatever stands around them.
+_DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([-/. ]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])|(?:0?[1-9]|[12][0-9]|3[01])([-/.])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2})(?![0-9])")
+_VERSION = re.compile(r"(?:\bv|version|release)[ .:]{0,2}$", re.IGNORECASE)
+_HEX_BEFORE, _HEX_AFTER = re.compile(r"[0-9A-Fa-f]*$"), re.compile(r"[0-9A-Fa-f]*")
+_SENTENCE_END = re.compile(r"\. ")
+# Words before "at" that lead to a site, not to a person.
+_TO_SITE = ("look", "available", "online", "found", "hosted", "more", "visit us", "read")
+_SITE = re.compile(rf"(?:{'|'.join(w.split()[-1] for w in _TO_SITE)}) at ", re.IGNORECASE)
 
 
 def _digits(text: str) -> str:
@@ -114,11 +125,32 @@ def proposals(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str,
     return found
 
 
+def _in_hex(text: str, start: int, end: int) -> bool:
+    """Whether the span is part of a longer string of hex digits."""
+    before = _HEX_BEFORE.search(text[max(0, start - 16) : start])[0]
+    around = before + _HEX_AFTER.match(text[end : end + 16])[0]
+    return end - start + len(around) >= 12 and any(c.isalpha() for c in around)
+
+
+def is_harmless(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a proposal can't be personal data of its kind by its form alone."""
+    span = text[start:end]
+    if kind == "email":
+        return bool(_SENTENCE_END.search(span) or _SITE.match(span))
+    digits = _digits(span)
+    if kind == "ip":
+        return any(int(g) > 255 for g in re.findall("[0-9]+", span))
+    if _in_hex(text, start, end) or _DATE.match(span) or _VERSION.search(text[max(0, start - 12) : start]):
+        return True
+    return not 7 <= len(digits) <= 15 if kind == "phone" else not (12 <= len(digits) <= 19 and passes_luhn(digits))
+
+
 def describe(text: str, kind: str, start: int, end: int) -> list[float]:
     """Format and context features of a proposal."""
     span, before = text[start:end], text[max(0, start - 40) : start]
-    digits = _digits(span)
-    groups = re.findall("[0-9]+", span) or [""]
+    # Names in addresses may have any letters and digits, so these say nothing there.
+    digits = "" if kind == "email" else _digits(span)
+    groups = re.findall("[0-9]+", span) if digits else [""]
     signs = {c for c in span if not c.isalnum()}
     return [
         *(float(kind == k) for k in KINDS),
@@ -127,41 +159,71 @@ def describe(text: str, kind: str, start: int, end: int) -> list[float]:
         len(groups),
         max(map(len, groups)),
         min(map(len, groups)),
-        len(signs),
-        sum(not c.isalnum() for c in span),
-        sum(c.isalpha() for c in span),
+        len(signs) if digits else 0,
+        sum(not c.isalnum() for c in span) if digits else 0,
         float(span[:2] == "00"),
         float(span[:1] == "0"),
         float("(" in span or "[" in span),
         float(len(digits) >= 12 and passes_luhn(digits)),
         float(all(g and int(g[:6]) <= 255 for g in groups)),
         float(" dot " in span.lower()),
+        float(bool(_SENTENCE_END.search(span))),
+        float(bool(_SITE.match(span))),
+        float(bool(_DATE.match(span))),
+        float(bool(_VERSION.search(before))),
+        float(_in_hex(text, start, end)),
     ]
 
 
-def _rewrite(text: str, kind: str, start: int, end: int) -> str:
-    """A strict span in another form, chosen by its own characters."""
-    span = text[start:end]
-    old, new = _REWRITES[kind][sum(map(ord, span)) % len(_REWRITES[kind])]
+def _rewrites(kind: str, span: str) -> list[str]:
+    """A strict span in all other forms."""
+    if kind == "email":
+        return [span.replace(".", dot).replace("@", at) for at in _AT for dot in _DOT]
     if kind == "card":
         digits = _digits(span)
-        return new.join(digits[i : i + 4] for i in range(0, len(digits), 4))
-    changed = span.replace(old, new)
-    return changed.replace(".", " dot ") if kind == "email" and new == " at " else changed
+        return [new.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for _, new in _REWRITES[kind]]
+    if kind == "phone":
+        # Countries group digits in their own ways, and a corpus may have the strict form of one only.
+        digits = _digits(span)
+        spans = [span, *(f"+{sign.join((digits[:2], digits[2:4], *rest))}" for sign in " -/" for rest in ([digits[4:]], [digits[4:7], digits[7:]]))]
+        return [*(s.replace(old, new) for s in spans for old, new in _REWRITES[kind]), *(f"0{digits[2:4]}{sign}{digits[4:]}" for sign in " -/")]
+    return [span.replace(old, new) for old, new in _REWRITES[kind]]
+
+
+def _harmless_forms(kind: str, span: str) -> list[str]:
+    """Harmless texts made from a strict span: sites, ends of sentences, failed check sums, versions, dates and hex strings."""
+    choice, digits = sum(map(ord, span)), _digits(span)
+    if kind == "email":
+        name, site = span.split("@")
+        return [*(f"{word} at {site}" for word in _TO_SITE), *(f"{name} at {part}. {name}" for part in site.split(".") if len(name) > 1)]
+    if kind == "card":
+        digits = digits[:-1] + str((int(digits[-1]) + 1 + choice % 9) % 10)
+        return [sign.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for sign in ("", " ", "-", ".", "/")]
+    if kind == "ip":
+        return [f"{word}{'.'.join(span.split('.')[:count])}.{choice}" for word in ("version ", "v") for count in (1, 2)]
+    year, month, day = 1950 + choice % 100, 1 + choice % 12, 1 + choice % 28
+    return [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}{month:02}{day:02}", f"{digits}{choice:x}e{digits}b"]
 
 
 def examples(text: str) -> Iterator[tuple[float, list[float]]]:
-    """Labelled proposals from one text: rewritten strict spans, and what is proposed besides."""
+    """Labelled proposals from one text: strict spans in other forms, and what is harmless by its form."""
     strict = strict_spans(text)
     for kind, start, end in proposals(text, strict):
-        yield 0.0, describe(text, kind, start, end)
+        if is_harmless(text, kind, start, end):
+            yield 0.0, describe(text, kind, start, end)
     for kind, start, end in strict:
-        changed = _rewrite(text, kind, start, end)
-        around = text[max(0, start - 60) : start] + changed + text[end : end + 60]
-        at = min(start, 60)
-        for k, a, b in proposals(around, []):
-            if k == kind and a < at + len(changed) and at < b:
-                yield float(a >= at - 1 and b <= at + len(changed) + 1), describe(around, k, a, b)
+        before, after = text[max(0, start - 60) : start], text[end : end + 60]
+        at = len(before)
+        for changed in _rewrites(kind, text[start:end]):
+            around = before + changed + after
+            for k, a, b in proposals(around, []):
+                if k == kind and a < at + len(changed) and at < b:
+                    yield float(a >= at - 1 and b <= at + len(changed) + 1), describe(around, k, a, b)
+        for changed in _harmless_forms(kind, text[start:end]):
+            around = before + changed + after
+            for k, a, b in proposals(around, strict_spans(around)):
+                if a < at + len(changed) and at < b and is_harmless(around, k, a, b):
+                    yield 0.0, describe(around, k, a, b)
 
 
 def fit_proposals(docs: DataFrame, text: str = "text", most_rows: int = MOST_ROWS) -> CalibratedTrees:
@@ -178,20 +240,23 @@ def fit_proposals(docs: DataFrame, text: str = "text", most_rows: int = MOST_ROW
             yield pa.RecordBatch.from_arrays([pa.array([e[0] for e in found], pa.float64()), pa.array([e[1] for e in found], pa.list_(pa.float64()))], names=["label", "features"])
 
     rows = materialize(spark, sample.mapInArrow(run, "label double, features array<double>"), "span-examples")
-    # Harmless proposals are many and much alike: equal ones are counted once.
-    found = rows.distinct().toArrow()
+    # Many examples are equal: they travel once, with their number as weight.
+    found = rows.groupBy("label", "features").agg(F.count("*").alias("weight")).toArrow()
     width = len(describe("", KINDS[0], 0, 0))
     features = np.array(found["features"].combine_chunks().flatten(), float).reshape(-1, width)
-    labels = np.array(found["label"], float)
+    labels, weights = np.array(found["label"], float), np.array(found["weight"], float)
+    # Copies share a weight and lie in different folds, so calibration holds out a part of the equal examples, not all.
     known = np.lexsort((*features.T, labels))
-    return fit_calibrated(features[known], labels[known])
+    copies = np.minimum(weights, FOLDS).astype(int)
+    known = np.repeat(known, copies[known])
+    return fit_calibrated(features[known], labels[known], (weights / copies)[known], level=True)
 
 
 def find_spans(text: str, model: CalibratedTrees | None, least_score: float = LEAST_SCORE) -> list[tuple[str, int, int, bool]]:
     """All personal data of a text as ``kind, start, end, strict``, by kind, then place."""
     strict = strict_spans(text)
     spans = [(*span, True) for span in strict]
-    loose = proposals(text, strict) if model else []
+    loose = [p for p in proposals(text, strict) if not is_harmless(text, *p)] if model else []
     if loose:
         scores = model.scores(np.array([describe(text, *span) for span in loose], float))
         taken: list[tuple[str, int, int]] = []

@@ -36,9 +36,13 @@ class Trees:
         return total
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, rounds: int = 60, rate: float = 0.2, least: float = 5.0) -> Trees:
-    """Boost ``rounds`` trees on the logistic loss; ``least`` dampens leaves that few rows support."""
-    share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
+def fit_trees(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None, rounds: int = 60, rate: float = 0.2, least: float = 5.0) -> Trees:
+    """Boost ``rounds`` trees on the logistic loss; ``least`` dampens leaves that few rows support.
+
+    A row of weight n counts as n equal rows.
+    """
+    weights = np.ones(len(rows)) if weights is None else weights
+    share = np.clip(np.average(labels, weights=weights) if len(labels) else 0.5, 0.01, 0.99)
     start = float(np.log(share / (1 - share)))
     count = rows.shape[1]
     limits = [np.unique(np.quantile(rows[:, f], np.linspace(0, 1, BINS + 1)[1:-1])) if len(rows) else np.zeros(1) for f in range(count)]
@@ -48,7 +52,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, rounds: int = 60, rate: floa
     margin = np.full(len(rows), start)
     for k in range(rounds):
         chance = 1 / (1 + np.exp(-margin))
-        slope, bend = labels - chance, chance * (1 - chance)
+        slope, bend = weights * (labels - chance), weights * chance * (1 - chance)
         node = np.zeros(len(rows), np.int64)
         for depth in range(DEPTH):
             first, width = 2**depth - 1, 2**depth
@@ -83,20 +87,28 @@ class Calibration:
         return np.interp(margins, self.margins, self.shares)
 
 
-def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> Calibration:
-    """Pool adjacent violators; between the centres of two pools the curve is a straight line."""
-    order = np.argsort(margins, kind="stable")
+def fit_isotonic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None, level: bool = False) -> Calibration:
+    """Pool adjacent violators; between the centres of two pools the curve is a straight line.
+
+    With ``level`` it stays level over all margins of a pool, which suits
+    labels that hardly overlap: their pools are wide.
+    """
+    weights = np.ones(len(margins)) if weights is None else weights
+    order = np.lexsort((-labels, margins)) if level else np.argsort(margins, kind="stable")
     pools: list[list[float]] = []
-    for margin, label in zip(margins[order].tolist(), labels[order].tolist(), strict=True):
-        pools.append([label, 1.0, margin])
+    for margin, label, weight in zip(margins[order].tolist(), labels[order].tolist(), weights[order].tolist(), strict=True):
+        pools.append([label * weight, weight, margin * weight, margin, margin])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
+            pools[-1] = [*(a + b for a, b in zip(pools[-1][:3], last[:3], strict=True)), pools[-1][3], last[4]]
     if not pools:
         return Calibration(np.zeros(1), np.full(1, 0.5))
-    ones, sizes, sums = np.array(pools).T
+    ones, sizes, sums, lowest, highest = np.array(pools).T
     # Half a row of either label keeps the ends off 0 and 1.
-    return Calibration(sums / sizes, (ones + 0.5 * labels.mean()) / (sizes + 0.5))
+    shares = (ones + 0.5 * np.average(labels, weights=weights)) / (sizes + 0.5)
+    if level:
+        return Calibration(np.stack([lowest, highest], axis=1).ravel(), np.repeat(shares, 2))
+    return Calibration(sums / sizes, shares)
 
 
 @dataclass
@@ -109,10 +121,12 @@ class CalibratedTrees:
         return self.calibration.scores(self.trees.margins(rows))
 
 
-def fit_calibrated(rows: np.ndarray, labels: np.ndarray, **options) -> CalibratedTrees:
+def fit_calibrated(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None, level: bool = False, **options) -> CalibratedTrees:
     """Trees over all rows, calibrated on margins that each fold gets from trees fitted without it."""
+    weights = np.ones(len(rows)) if weights is None else weights
     fold = np.arange(len(rows)) % FOLDS
     margins = np.zeros(len(rows))
     for k in range(FOLDS):
-        margins[fold == k] = fit_trees(rows[fold != k], labels[fold != k], **options).margins(rows[fold == k])
-    return CalibratedTrees(fit_trees(rows, labels, **options), fit_isotonic(margins, labels))
+        rest = fold != k
+        margins[fold == k] = fit_trees(rows[rest], labels[rest], weights[rest], **options).margins(rows[fold == k])
+    return CalibratedTrees(fit_trees(rows, labels, weights, **options), fit_isotonic(margins, labels, weights, level))

@@ -68,3 +68,18 @@ def test_other_forms_are_learned_from_rewritten_spans(spark):
     for row in rows:
         assert [(s.kind, s.start, s.end) for s in row.spans if s.strict] == brute(texts[row.doc_id] or "")
     assert find_personal_data(docs.limit(0), fit_proposals(docs.limit(0))).count() == 0
+
+
+def test_other_forms_are_found_where_they_are_common(spark):
+    rng = random.Random(13)
+    texts = []
+    for k in range(1500):
+        strict = [f"user{k}@mail{k % 9}.example.com", f"{k % 200 + 1}.17.{k % 90}.9", f"+49 {k % 90 + 10} {k * 7919 % 9000000 + 1000000}", "4539 1488 0343 6467"]
+        other = [f"jane{k} (at) mail.org", f"jo at site{k % 50}.org", f"0049 {k % 90 + 10} {k * 7919 % 9000000 + 1000000}", f"{k % 200 + 1}[.]17[.]{k % 90}[.]9"]
+        harmless = [f"{k % 60 + 1960}-0{k % 9 + 1}-1{k % 10}", f"version {k % 9}.{k % 20}.{k}", f"{k * 7919:x}e{k * 104729}b{k}", "4539 1488 0343 6468", "we met at noon. Then"]
+        texts.append(f"{prose(rng, 12)} {rng.choice(strict if k % 5 == 0 else other)} {prose(rng, 12)} {rng.choice(harmless)} {prose(rng, 5)}")
+    model = fit_proposals(documents(spark, texts))
+    for kind, span in [("phone", "0049 30 1234567"), ("email", "jane (at) mail.org"), ("email", "jane at mail.org"), ("email", "jane at mail [dot] org"), ("ip", "10[.]20[.]30[.]40"), ("card", "4539.1488.0343.6467")]:
+        assert [(s[0], s[1], s[2]) for s in find_spans(f"then came {span} and more", model)] == [(kind, 10, 10 + len(span))], span
+    for span in ["2024-05-17", "version 3.14.1592", "9f86d081884c7d659a2feaa0c55ad015", "4539 1488 0343 6468", "they met at noon. Then", "look at example.com"]:
+        assert not find_spans(f"then came {span} and more", model), span
