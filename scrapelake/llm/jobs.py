@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapelake.llm import conversations, decontamination, jaccard, line_rules, mixing, quality, toxicity, training_order, url_filter
+from scrapelake.llm import conversations, decontamination, exact_copies, jaccard, line_rules, mixing, quality, toxicity, training_order, url_filter
 from scrapelake.llm import personal_data as finder
 from scrapelake.workspace import table_path
 
@@ -111,3 +111,9 @@ def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged conversations in chat markup, without those that only begin or repeat another."""
     turns = _table(spark, tables_dir, "conversations")
     return conversations.render_conversations(conversations.maximal_conversations(turns))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts, white space aside, and which one of it stays."""
+    marked = exact_copies.mark_copies(_table(spark, tables_dir, "documents"))
+    return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
