@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapelake.llm import conversations, decontamination, exact_copies, jaccard, line_rules, mixing, quality, toxicity, training_order, url_filter
+from scrapelake.llm import conversations, decontamination, exact_copies, jaccard, line_rules, mixing, phrases, quality, toxicity, training_order, url_filter
 from scrapelake.llm import personal_data as finder
 from scrapelake.workspace import table_path
 
@@ -117,3 +117,8 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of equal texts, white space aside, and which one of it stays."""
     marked = exact_copies.mark_copies(_table(spark, tables_dir, "documents"))
     return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those that occur 100 times."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
