@@ -38,7 +38,8 @@ RELATION = "steps array<int>, phrases array<long>"
 
 
 def _texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    return docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
+    named = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
+    return named.withColumn("lang_key", F.xxhash64("lang"))
 
 
 def _split(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,25 +55,31 @@ def _split(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return ids, rows, words.starts, 1 + np.diff(ends, prepend=-1)
 
 
+def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Distinct ids and their counts, ``COUNTED_AT_ONCE`` ids or a few more at a time."""
+
+    def counts() -> pa.RecordBatch:
+        distinct, times = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], names=["id", "a"])
+
+    parts, waiting = [], 0
+    for ids in found:
+        parts.append(ids)
+        waiting += len(ids)
+        if waiting >= COUNTED_AT_ONCE:
+            yield counts()
+            parts, waiting = [], 0
+    if waiting:
+        yield counts()
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """How often each language has each word: ``lang``, ``word``, ``id``, ``a``."""
+    """How often each language has each word: ``id``, ``a``; ids differ by language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in row_slices(batch, 0, most_bytes=16 * PIECE_BYTES):
-                ids, rows, starts, _ = _split(part)
-                ids, first, counts = np.unique(ids, return_index=True, return_counts=True)
-                data, offsets = text_bytes(part.column(0))
-                stops = np.append(np.flatnonzero(_CODES[data] == 0), len(data))
-                ends = np.minimum(stops[np.searchsorted(stops, starts[first])], offsets[rows[first] + 1])
-                raw = _LOWER[data].tobytes()
-                words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends.tolist(), strict=True)]
-                langs = part.column("lang").take(pa.array(rows[first]))
-                columns = [langs, pa.array(words, pa.binary()).cast(pa.string()), pa.array(ids.view(np.int64)), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "id", "a"])
+        yield from _counted(_split(part)[0] for batch in batches for part in row_slices(batch, 0))
 
-    source = texts.withColumn("lang_key", F.xxhash64("lang"))
-    return source.mapInArrow(run, "lang string, word string, id long, a long").groupBy("lang", "word", "id").agg(F.sum("a").alias("a"))
+    return texts.select("text", "lang_key").mapInArrow(run, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))
 
 
 class FrequentTable:
@@ -98,6 +105,27 @@ def _relation(ids: np.ndarray, rows: np.ndarray, places: np.ndarray, n_rows: int
     return pa.RecordBatch.from_arrays([list_column(steps.astype(np.int32), counts, pa.int32()), list_column(ids.view(np.int64), counts, pa.int64())], names=["steps", "phrases"])
 
 
+def spell_words(texts: DataFrame, frequent: FrequentTable) -> DataFrame:
+    """The frequent words of each language: ``id``, ``lang``, ``word``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch, 0):
+                ids, rows, starts, _ = _split(part)
+                kept = np.flatnonzero(frequent.has(ids))
+                ids, first = np.unique(ids[kept], return_index=True)
+                rows, starts = rows[kept[first]], starts[kept[first]]
+                data, offsets = text_bytes(part.column(0))
+                stops = np.append(np.flatnonzero(_CODES[data] == 0), len(data))
+                ends = np.minimum(stops[np.searchsorted(stops, starts)], offsets[rows + 1])
+                raw = _LOWER[data].tobytes()
+                words = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
+                columns = [pa.array(ids.view(np.int64)), part.column("lang").take(pa.array(rows)), words.cast(pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "lang", "word"])
+
+    return texts.mapInArrow(run, "id long, lang string, word string").distinct()
+
+
 def locate_words(texts: DataFrame, frequent: FrequentTable) -> DataFrame:
     """Where frequent words stand: per text, their ids in order, and each one's distance from the one before."""
 
@@ -108,7 +136,7 @@ def locate_words(texts: DataFrame, frequent: FrequentTable) -> DataFrame:
                 kept = frequent.has(ids)
                 yield _relation(ids[kept], rows[kept], np.cumsum(steps)[kept], part.num_rows)
 
-    return texts.select("text", F.xxhash64("lang").alias("lang_key")).mapInArrow(run, RELATION)
+    return texts.select("text", "lang_key").mapInArrow(run, RELATION)
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
@@ -130,27 +158,25 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def count_longer(relation: DataFrame) -> DataFrame:
-    """How often each phrase occurs that is a word longer than those located: ``id``, ``left``, ``right``, ``a``."""
+    """How often each phrase occurs that is a word longer than those located: ``id``, ``a``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _counted(ids for ids, *_ in _merged(batches))
+
+    return relation.mapInArrow(run, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))
+
 
-    def counted(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        ids, left, right = (np.concatenate(column) for column in zip(*parts, strict=True))
-        ids, first, counts = np.unique(ids, return_index=True, return_counts=True)
-        columns = [ids.view(np.int64), left[first].view(np.int64), right[first].view(np.int64), counts]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "left", "right", "a"])
+def parts_of_longer(relation: DataFrame, frequent: FrequentTable) -> DataFrame:
+    """What frequent phrases that are a word longer than those located consist of: ``id``, ``left``, ``right``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
         for ids, left, right, *_ in _merged(batches):
-            parts.append((ids, left, right))
-            waiting += len(ids)
-            if waiting >= COUNTED_AT_ONCE:
-                yield counted(parts)
-                parts, waiting = [], 0
-        if waiting:
-            yield counted(parts)
+            kept = np.flatnonzero(frequent.has(ids))
+            _, first = np.unique(ids[kept], return_index=True)
+            columns = [pa.array(c[kept[first]].view(np.int64)) for c in (ids, left, right)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "left", "right"])
 
-    counts = relation.mapInArrow(run, "id long, left long, right long, a long")
-    return counts.groupBy("id", "left", "right").agg(F.sum("a").alias("a"))
+    return relation.mapInArrow(run, "id long, left long, right long").distinct()
 
 
 def locate_longer(relation: DataFrame, frequent: FrequentTable) -> DataFrame:
@@ -211,19 +237,24 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     """
     spark = docs.sparkSession
     texts = _texts(docs, text, lang)
-    words = materialize(spark, count_words(texts), "word-counts")
-    total = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    size = F.regexp_count("text", F.lit("[^ \\t.,;:!?\\n-\\r]+"))
+    total = materialize(spark, texts.groupBy("lang").agg(F.sum(size).alias("n")), "language-sizes")
+    counts = materialize(spark, count_words(texts).where(F.col("a") >= min_count), "frequent-words")
+    frequent = FrequentTable(counts)
     nothing = F.array().cast("array<long>")
-    frequent = words.where(F.col("a") >= min_count)
-    shorter = frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), nothing.alias("heads"), nothing.alias("tails"), "a")
-    relation = materialize(spark, locate_words(texts, FrequentTable(frequent)), "word-places")
+    words = counts.join(spell_words(texts, frequent), "id")
+    words = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), nothing.alias("heads"), nothing.alias("tails"), "a")
+    shorter = materialize(spark, words, "frequent-phrases")
+    relation = materialize(spark, locate_words(texts, frequent), "word-places")
     lengths = []
     for n_words in range(2, most_words + 1):
-        counts = count_longer(relation).where(F.col("a") >= min_count)
+        counts = materialize(spark, count_longer(relation).where(F.col("a") >= min_count), "phrase-counts")
+        frequent = FrequentTable(counts)
+        counts = counts.join(parts_of_longer(relation, frequent), "id")
         shorter = materialize(spark, _described(counts, shorter), "frequent-phrases")
         lengths.append(shorter)
         if n_words < most_words:
-            relation = materialize(spark, locate_longer(relation, FrequentTable(shorter)), "phrase-places")
+            relation = materialize(spark, locate_longer(relation, frequent), "phrase-places")
     scored = []
     for n_words, phrases in enumerate(lengths, start=2):
         if n_words < most_words:
