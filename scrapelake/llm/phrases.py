@@ -14,6 +14,7 @@ through.  They cost time only, as every count is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -34,7 +35,7 @@ _LOWER[65:91] += 32
 TABLE_BITS = 1 << 26
 COUNTED_AT_ONCE = 1 << 20
 
-RELATION = "steps array<int>, phrases array<long>"
+RELATION = "share long, steps array<int>, phrases array<long>"
 
 
 def _texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -55,16 +56,17 @@ def _split(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return ids, rows, words.starts, 1 + np.diff(ends, prepend=-1)
 
 
-def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct ids and their counts, ``COUNTED_AT_ONCE`` ids or a few more at a time."""
+def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Distinct ids, their counts and a share of the texts that has each, ``COUNTED_AT_ONCE`` ids or a few more at a time."""
 
     def counts() -> pa.RecordBatch:
-        distinct, times = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], names=["id", "a"])
+        ids, shares = (np.concatenate(column) for column in zip(*parts, strict=True))
+        distinct, first, times = np.unique(ids, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times), pa.array(shares[first])], names=["id", "a", "share"])
 
     parts, waiting = [], 0
-    for ids in found:
-        parts.append(ids)
+    for ids, shares in found:
+        parts.append((ids, shares))
         waiting += len(ids)
         if waiting >= COUNTED_AT_ONCE:
             yield counts()
@@ -73,13 +75,18 @@ def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield counts()
 
 
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id").agg(F.sum("a").alias("a"), F.min("share").alias("share"))
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """How often each language has each word: ``id``, ``a``; ids differ by language."""
+    """How often each language has each word: ``id``, ``a``, ``share``; ids differ by language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _counted(_split(part)[0] for batch in batches for part in row_slices(batch, 0))
+        words = (_split(part)[0] for batch in batches for part in row_slices(batch, 0))
+        yield from _counted((ids, np.zeros(len(ids), np.int64)) for ids in words)
 
-    return texts.select("text", "lang_key").mapInArrow(run, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))
+    return _sum_counts(texts.select("text", "lang_key").mapInArrow(run, "id long, a long, share long"))
 
 
 class FrequentTable:
@@ -99,10 +106,10 @@ class FrequentTable:
         return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _relation(ids: np.ndarray, rows: np.ndarray, places: np.ndarray, n_rows: int) -> pa.RecordBatch:
-    counts = np.bincount(rows, minlength=n_rows)
+def _relation(ids: np.ndarray, rows: np.ndarray, places: np.ndarray, shares: pa.Array) -> pa.RecordBatch:
+    counts = np.bincount(rows, minlength=len(shares))
     steps = np.diff(places, prepend=places[:1] - 2)
-    return pa.RecordBatch.from_arrays([list_column(steps.astype(np.int32), counts, pa.int32()), list_column(ids.view(np.int64), counts, pa.int64())], names=["steps", "phrases"])
+    return pa.RecordBatch.from_arrays([shares, list_column(steps.astype(np.int32), counts, pa.int32()), list_column(ids.view(np.int64), counts, pa.int64())], names=["share", "steps", "phrases"])
 
 
 def spell_words(texts: DataFrame, frequent: FrequentTable) -> DataFrame:
@@ -134,46 +141,64 @@ def locate_words(texts: DataFrame, frequent: FrequentTable) -> DataFrame:
             for part in row_slices(batch, 0):
                 ids, rows, _, steps = _split(part)
                 kept = frequent.has(ids)
-                yield _relation(ids[kept], rows[kept], np.cumsum(steps)[kept], part.num_rows)
+                yield _relation(ids[kept], rows[kept], np.cumsum(steps)[kept], part.column("share"))
+
+    share = F.xxhash64(F.spark_partition_id()).alias("share")
+    return texts.select("text", "lang_key", share).mapInArrow(run, RELATION)
+
+
+@dataclass
+class Longer:
+    """Occurrences of phrases that are a word longer than those located: ids, those of the first and last words, row and place."""
+
+    ids: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    shares: pa.Array
 
-    return texts.select("text", "lang_key").mapInArrow(run, RELATION)
+    def share(self) -> np.ndarray:
+        return self.shares.to_numpy()[self.rows]
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Phrases that are a word longer: ids, those of their first and last words, rows, places, and the number of rows."""
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[Longer]:
+    """Merge a relation with itself at adjacent places, about ``COUNTED_AT_ONCE`` occurrences at a time."""
     for batch in batches:
-        sizes = np.cumsum(batch.column(1).value_lengths().to_numpy())
+        sizes = np.cumsum(batch.column("phrases").value_lengths().to_numpy())
         at = 0
         while at < batch.num_rows:
             done = sizes[at - 1] if at else 0
             upto = max(at + 1, int(np.searchsorted(sizes, done + COUNTED_AT_ONCE, side="right")))
             part = batch.slice(at, upto - at)
-            steps, ids = (part.column(i).flatten().to_numpy() for i in (0, 1))
+            steps, ids = (part.column(name).flatten().to_numpy() for name in ("steps", "phrases"))
             ids = ids.view(np.uint64)
-            rows = np.repeat(np.arange(part.num_rows), part.column(1).value_lengths().to_numpy())
+            rows = np.repeat(np.arange(part.num_rows), part.column("phrases").value_lengths().to_numpy())
             first = np.flatnonzero(steps[1:] == 1)
             left, right = ids[first], ids[first + 1]
-            yield mix(left ^ mix(right, salt=1), salt=2), left, right, rows[first], np.cumsum(steps, dtype=np.int64)[first], part.num_rows
+            places = np.cumsum(steps, dtype=np.int64)
+            yield Longer(mix(left ^ mix(right, salt=1), salt=2), left, right, rows[first], places[first], part.column("share"))
             at = upto
 
 
 def count_longer(relation: DataFrame) -> DataFrame:
-    """How often each phrase occurs that is a word longer than those located: ``id``, ``a``."""
+    """How often each phrase occurs that is a word longer than those located: ``id``, ``a``, ``share``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _counted(ids for ids, *_ in _merged(batches))
+        yield from _counted((found.ids, found.share()) for found in _merged(batches))
 
-    return relation.mapInArrow(run, "id long, a long").groupBy("id").agg(F.sum("a").alias("a"))
+    return _sum_counts(relation.mapInArrow(run, "id long, a long, share long"))
 
 
-def parts_of_longer(relation: DataFrame, frequent: FrequentTable) -> DataFrame:
-    """What frequent phrases that are a word longer than those located consist of: ``id``, ``left``, ``right``."""
+def parts_of_longer(relation: DataFrame, counts: DataFrame) -> DataFrame:
+    """What counted phrases consist of: ``id``, ``left``, ``right``; only the share of texts named with a phrase tells."""
+    wanted = FrequentTable(counts.select(F.col("id").bitwiseXOR(F.col("share")).alias("id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, left, right, *_ in _merged(batches):
-            kept = np.flatnonzero(frequent.has(ids))
-            _, first = np.unique(ids[kept], return_index=True)
-            columns = [pa.array(c[kept[first]].view(np.int64)) for c in (ids, left, right)]
+        for found in _merged(batches):
+            kept = np.flatnonzero(wanted.has(found.ids ^ found.share().view(np.uint64)))
+            _, first = np.unique(found.ids[kept], return_index=True)
+            columns = [pa.array(c[kept[first]].view(np.int64)) for c in (found.ids, found.left, found.right)]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "left", "right"])
 
     return relation.mapInArrow(run, "id long, left long, right long").distinct()
@@ -183,9 +208,9 @@ def locate_longer(relation: DataFrame, frequent: FrequentTable) -> DataFrame:
     """Where frequent phrases stand that are a word longer than those located."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, _, _, rows, places, n_rows in _merged(batches):
-            kept = frequent.has(ids)
-            yield _relation(ids[kept], rows[kept], places[kept], n_rows)
+        for found in _merged(batches):
+            kept = frequent.has(found.ids)
+            yield _relation(found.ids[kept], found.rows[kept], found.places[kept], found.shares)
 
     return relation.mapInArrow(run, RELATION)
 
@@ -249,12 +274,11 @@ def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     lengths = []
     for n_words in range(2, most_words + 1):
         counts = materialize(spark, count_longer(relation).where(F.col("a") >= min_count), "phrase-counts")
-        frequent = FrequentTable(counts)
-        counts = counts.join(parts_of_longer(relation, frequent), "id")
-        shorter = materialize(spark, _described(counts, shorter), "frequent-phrases")
+        named = counts.join(parts_of_longer(relation, counts), "id")
+        shorter = materialize(spark, _described(named, shorter), "frequent-phrases")
         lengths.append(shorter)
         if n_words < most_words:
-            relation = materialize(spark, locate_longer(relation, frequent), "phrase-places")
+            relation = materialize(spark, locate_longer(relation, FrequentTable(counts)), "phrase-places")
     scored = []
     for n_words, phrases in enumerate(lengths, start=2):
         if n_words < most_words:
