@@ -27,11 +27,11 @@ def epoch_decimal(ts: Column) -> Column:
 def from_epoch_text(text: Column) -> Column:
     """Timestamp from epoch-seconds text such as '1709510411.186' or '1.709510411186E9'.
 
-    Goes through decimal(20,6) so the millisecond fraction is kept exactly; text
-    that is not a number gives null.
+    Goes through decimal(20,6) so microseconds are kept exactly; text that is
+    not a number gives null.
     """
     seconds = text.try_cast("decimal(20,6)")
-    return F.timestamp_millis(F.round(seconds * F.lit(1000)).cast("bigint"))
+    return F.timestamp_micros((seconds * F.lit(1_000_000)).cast("bigint"))
 
 
 def epoch_hour(ts: Column) -> Column:

@@ -69,6 +69,14 @@ def align_wide_outer(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
     return align.align_long(selected_history(spark, tables_dir, job), mode=align.OUTER)
 
 
+def export_wide(spark: SparkSession, selected: DataFrame, mode: str, header: bool, out: str) -> DataFrame:
+    """Align selected samples, write the wide table as CSV to a new folder and return it in long form."""
+    metrics = align.metric_names(selected)
+    wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
+    csv_io.csv_sink(wide, out, header=header)
+    return align.wide_to_long(wide, metrics)
+
+
 def _export(
     spark: SparkSession,
     tables_dir: str,
@@ -79,10 +87,7 @@ def _export(
     end: dt.datetime | None,
 ) -> DataFrame:
     selected = selected_history(spark, tables_dir, job, end)
-    metrics = align.metric_names(selected)
-    wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
-    csv_io.csv_sink(wide, out or new_folder(spark, "history_export"), header=header)
-    return align.wide_to_long(wide, metrics)
+    return export_wide(spark, selected, mode, header, out or new_folder(spark, "history_export"))
 
 
 def history_export(

@@ -1,8 +1,10 @@
 """Session settings sized to the input, for runs from a laptop up to a large cluster.
 
 Shuffle partitions are sized so each holds about ``target_partition_bytes``
-of input, never fewer than two per core; adaptive execution then coalesces
-small partitions and splits skewed ones at run time.  Times are handled as
+of input, never fewer than two per core.  Beyond ``MOST_PARTITIONS`` they grow
+instead of becoming more (about 1 GiB each at 100 TiB), since the driver tracks
+every one.  Adaptive execution then coalesces small partitions and splits skewed
+ones at run time.  Times are handled as
 instants everywhere, but UTC keeps printed timestamps and hour buckets
 aligned with the data's own convention.
 """
@@ -15,6 +17,7 @@ import os
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
+MOST_PARTITIONS = 100_000
 
 
 def input_bytes(paths: list[str]) -> int:
@@ -34,6 +37,7 @@ def tuned_conf(
     target_partition_bytes: int = 128 * MIB,
 ) -> dict[str, str]:
     """Settings for a job reading ``data_bytes`` on ``total_cores`` executor cores."""
+    target_partition_bytes = max(target_partition_bytes, math.ceil(data_bytes / MOST_PARTITIONS))
     partitions = max(2 * total_cores, math.ceil(data_bytes / target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),

@@ -7,7 +7,7 @@ either.  Messages are keyless UTF-8 JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapelake.sources.tables import MESSAGES_SCHEMA
@@ -41,11 +41,13 @@ def topic_source(
     return reader.parquet(stream_glob(path))
 
 
-def as_messages(payloads: DataFrame, topic: str, value_col: str = "value") -> DataFrame:
-    """Keyless messages for ``topic`` from a column of JSON text or bytes."""
-    return payloads.select(
-        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), F.col(value_col).cast("binary").alias("value")
-    )
+def as_messages(payloads: DataFrame, topic: str, value_col: str = "value", *headers: Column) -> DataFrame:
+    """Keyless messages for ``topic`` from a column of JSON text or bytes.
+
+    ``headers`` are columns that only the file stand-in keeps.
+    """
+    key, value = F.lit(None).cast("binary").alias("key"), F.col(value_col).cast("binary").alias("value")
+    return payloads.select(F.lit(topic).alias("topic"), key, value, *headers)
 
 
 def topic_sink(messages: DataFrame, path: str | None = None, servers: str | None = None, topic: str | None = None) -> None:
