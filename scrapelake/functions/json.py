@@ -45,14 +45,37 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# Strict JSON: Spark's parser is lenient about quotes and non-numbers unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def is_object(text: Column) -> Column:
+    """Whether a text is one whole JSON object; null for null.
+
+    The parser stops where its value ends, so the text is read as the member of
+    an object and of an array in an object: anything that follows it breaks one
+    of the two.
+    """
+
+    def whole(before: str, after: str) -> Column:
+        member = F.concat(F.lit(before), text, F.lit(after))
+        return F.from_json(member, "_other string, _corrupt string", _STRICT)["_corrupt"].isNull()
+
+    return text.rlike(r"^[ \t\r\n]*\{") & whole('{"x":', "}") & whole('{"x":[', "]}")
+
+
 def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object; null when the text is not valid JSON or not an object.
+    """Top-level keys of a JSON object; null when the text is not one whole JSON object."""
+    return F.when(is_object(text), F.json_object_keys(text))
+
+
+def object_members(text: Column) -> Column:
+    """Members of a JSON object as a map from name to text, without nulls; null when it is not one whole object.
 
-    The parser stops at the closing brace, so the text is also read as the only
-    member of an array, which fails if anything follows.
+    Names are kept exactly, also those that differ only in case.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone, F.json_object_keys(text))
+    members = F.from_json(text, "map<string,string>", _STRICT)
+    return F.when(is_object(text), F.map_filter(members, lambda _, value: value.isNotNull()))
 
 
 def json_timestamp(text: Column) -> Column:

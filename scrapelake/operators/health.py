@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrapelake.functions.time import MICROS_PER_HOUR
 from scrapelake.functions.values import parse_value
 from scrapelake.operators import samples as S
 
@@ -81,3 +82,35 @@ def series_inventory(samples: DataFrame) -> DataFrame:
         F.col("samples").cast("bigint"),
         F.col("rows").cast("bigint"),
     )
+
+
+def scrape_health(samples: DataFrame) -> DataFrame:
+    """Per target and UTC hour: scrapes, the share that found it up, and the longest time between two scrapes.
+
+    Every hour from a target's first scrape to its last has a row.  A gap that
+    crosses hours counts in each with the part inside it.  ``job`` and
+    ``instance`` are the greatest of the target's labels, should its rows differ.
+    """
+    rows = samples.where(F.col("metric") == "up")
+    names = rows.groupBy("series_idx").agg(*(F.max(S.label(name)).alias(name) for name in ("job", "instance")))
+    slim = rows.select(*S.SAMPLE_KEY, "value", "ingested_at")
+    scrapes = S.dedup_samples(slim, labels_present=F.lit(True)).select("series_idx", F.unix_micros("ts").alias("at"), "value")
+    following = F.lead("at").over(Window.partitionBy("series_idx").orderBy("at"))
+    scrapes = scrapes.withColumn("next", F.coalesce(following, "at"))
+
+    def hour(micros: str) -> Column:
+        return F.floor(F.col(micros) / MICROS_PER_HOUR).cast("bigint") * MICROS_PER_HOUR
+
+    # Each scrape stands in its own hour and reaches up to the next one.
+    parts = scrapes.withColumn("hour", F.explode(F.sequence(hour("at"), hour("next"), F.lit(MICROS_PER_HOUR))))
+    inside = F.least("next", F.col("hour") + MICROS_PER_HOUR) - F.greatest("at", "hour")
+    own = F.col("hour") == hour("at")
+    hours = parts.groupBy("series_idx", "hour").agg(
+        F.count(F.when(own, True)).alias("scrapes"),
+        F.count(F.when(own & (F.col("value") == "1"), True)).alias("up"),
+        F.max(inside).alias("gap"),
+    )
+    return hours.join(names, "series_idx").select(
+        "series_idx", F.timestamp_micros("hour").alias("hour"), "job", "instance", "scrapes",
+        F.try_divide("up", "scrapes").alias("up_share"), (F.col("gap") / 1_000_000).alias("longest_gap_seconds"),
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapelake.functions import json as J
+from scrapelake.operators import anomalies as An
 from scrapelake.operators import messages as M
+from scrapelake.plans.history import selected_history
 from scrapelake.sources.tables import read_catalog, read_messages
 from scrapelake.sources.topic import topic_source
 from scrapelake.streaming import decode as D
@@ -73,3 +75,27 @@ def console_sink_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = D.console_sink(D.decode_stream(stream, schema), new_folder(spark, "console_checkpoint"))
     drain(query)
     return D.decode_stream(read_messages(spark, tables_dir), schema)
+
+
+def snapshot_stream_table(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Decode the topic into a stored wide table, one row appended per message; return its rows with their value texts.
+
+    ``state_dir`` holds the table and the stream's checkpoint; running again with
+    the same folder appends only new messages.
+    """
+    fields = declared_fields(read_catalog(spark, tables_dir))
+    base = state_dir or new_folder(spark, "snapshot_table")
+    stream = topic_source(spark, path=table_path(tables_dir, TOPIC_TABLE))
+    return D.wide_values(D.append_wide(stream, fields, f"{base}/table", f"{base}/checkpoint"), fields)
+
+
+def gauge_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and deviation of every gauge over the last day of the exported job."""
+    gauges = read_catalog(spark, tables_dir).where(F.col("type") == "gauge").select("metric")
+    history = selected_history(spark, tables_dir).join(gauges, "metric", "left_semi")
+    return An.history_statistics(history)
+
+
+def snapshot_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured snapshot values that lie far from what the stored history of their gauge shows."""
+    return An.snapshot_anomalies(read_messages(spark, tables_dir), gauge_statistics(spark, tables_dir))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``scrapelake.plans.messages``."""
 
+from scrapelake.plans.history_sql import ALIGN_WIDE_OUTER_SQL
+
 # One row per (partition, offset) with the payload as text.
 _MESSAGES = """
 m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", kafka_ts, value,
@@ -66,3 +68,33 @@ SELECT "partition", "offset", kafka_ts, copies FROM (
          row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
   FROM m) WHERE rn = 1
 """
+
+SNAPSHOT_STREAM_TABLE_SQL = (
+    "WITH "
+    + _MESSAGES
+    + f"""
+, e AS (SELECT "partition", "offset", unnest(keys) AS key, t FROM j),
+v AS (SELECT "partition", "offset", map_from_entries(list((key, json_extract_string(t, '$."' || key || '"')))) AS "values" FROM e
+      WHERE key IN (SELECT name FROM d) AND key != 'timestamp' AND json_extract_string(t, '$."' || key || '"') IS NOT NULL GROUP BY ALL)
+SELECT j."partition", j."offset",
+       CASE WHEN keys IS NOT NULL AND regexp_full_match(json_extract_string(t, '$.timestamp'), {_NUMBER})
+            THEN CAST(trim(json_extract_string(t, '$.timestamp')) AS DECIMAL(13, 3)) END AS timestamp,
+       coalesce("values", map_from_entries([]::STRUCT(k VARCHAR, v VARCHAR)[])) AS "values"
+FROM j LEFT JOIN v ON v."partition" = j."partition" AND v."offset" = j."offset"
+"""
+)
+
+SNAPSHOT_ANOMALIES_SQL = (
+    "WITH "
+    + _MESSAGES
+    + f"""
+, h AS (SELECT metric, try_cast(value AS DOUBLE) AS x FROM ({ALIGN_WIDE_OUTER_SQL})),
+g AS (SELECT metric, CASE WHEN min(x) = max(x) THEN min(x) ELSE avg(x) END AS mean,
+             CASE WHEN min(x) = max(x) THEN 0 ELSE stddev_pop(x) END AS deviation
+      FROM h JOIN metric_catalog USING (metric) WHERE type = 'gauge' AND isfinite(x) GROUP BY metric),
+e AS (SELECT "partition", "offset", unnest(keys) AS metric, t FROM j),
+l AS (SELECT "partition", "offset", metric, try_cast(json_extract_string(t, '$."' || metric || '"') AS DOUBLE) AS value FROM e)
+SELECT "partition", "offset", metric, value, mean, CASE WHEN deviation > 0 THEN (value - mean) / deviation END AS score
+FROM l JOIN g USING (metric) WHERE isfinite(value) AND abs(value - mean) > 3 * deviation
+"""
+)

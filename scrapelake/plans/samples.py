@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from scrapelake.functions.values import parse_value
 from scrapelake.operators import catalog as C
 from scrapelake.operators import health as Hl
+from scrapelake.operators import rates as Rt
+from scrapelake.operators import rollup as Ru
 from scrapelake.operators import samples as S
 from scrapelake.operators import snapshots as Sn
 from scrapelake.operators import store as St
@@ -135,3 +137,26 @@ def sample_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_folder(spark, "sample_store")
     St.upsert_hourly(spark, read_samples(spark, tables_dir), path)
     return St.read_store(spark, path)
+
+
+def scrape_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scrape target and hour: the share of scrapes that found it up and the longest gap between scrapes."""
+    return Hl.scrape_health(read_samples(spark, tables_dir))
+
+
+def series_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of every counter series from sample to sample, restarts handled."""
+    return Rt.series_rates(read_samples(spark, tables_dir))
+
+
+def request_latency_quantiles(spark: SparkSession, tables_dir: str, metric: str = "http_server_requests_seconds_bucket") -> DataFrame:
+    """Median, 95th and 99th percentile of request latency per job, route and hour."""
+    return Rt.latency_quantiles(Rt.bucket_growth(read_samples(spark, tables_dir), metric))
+
+
+def sample_hourly_rollup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Hourly figures per series, written as a table that outlives the raw samples; fails if ``out`` exists."""
+    path = out or new_folder(spark, "hourly_rollup")
+    rollup = Ru.hourly_rollup(read_samples(spark, tables_dir))
+    rollup.write.parquet(path)
+    return spark.read.schema(rollup.schema).parquet(path)
