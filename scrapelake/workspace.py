@@ -13,10 +13,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Folders of the tables written by this process.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,7 +62,7 @@ def stream_glob(path: str) -> str:
     return path
 
 
-def materialize(spark: SparkSession, df, purpose: str):
+def materialize(spark: SparkSession, df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the shared root and return a reader of it.
 
     This cuts the lineage (a lost executor never recomputes the upstream
@@ -67,5 +70,15 @@ def materialize(spark: SparkSession, df, purpose: str):
     and push filters into the written files.
     """
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.option("compression", compression).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _paths[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` has returned in this run, once nothing reads them any more."""
+    for table in tables:
+        spark, path = table.sparkSession, _paths.pop(table)
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
