@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrapelake.workspace import materialize
+from scrapelake.workspace import discard, materialize
 
 
 def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -43,6 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     current = materialize(spark, current.where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "component-edges")
     while not _settled(current):
-        current = materialize(spark, _star(_star(current, both_ways=True), both_ways=False), "component-edges")
+        before, current = current, materialize(spark, _star(_star(current, both_ways=True), both_ways=False), "component-edges")
+        discard(before)
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", "node"))

@@ -35,7 +35,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from scrapelake.llm.components import connected_components
 from scrapelake.llm.words import SPACE_LOWER_CODES, column_words, list_column, mix, row_slices, windows
 from scrapelake.operators.joins import checked_broadcast
-from scrapelake.workspace import materialize
+from scrapelake.workspace import discard, materialize
 
 # Rows of a bucket that are compared with one another in one go.
 CHUNK = 1000
@@ -331,13 +331,19 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     links = materialize(spark, _verified(hubs, sets, percent), "shingle-links")
     sketches = pick(members).select("node", "n_shingles", "sketch").dropDuplicates(["node"])
     sketches = materialize(spark, sketches, "set-sketches")
+    # Sketches and blocks have gone into tables of their own; the rest is small.
+    described, members = members, materialize(spark, members.select("doc_id", "n_shingles", "node"), "set-members")
+    discard(described)
     components = connected_components(links)
+    discard(links)
     for nearest in (True, False):
         more = _verified(_pairs_across(buckets, components, sketches, percent, nearest), sets, percent)
         more = materialize(spark, more, "shingle-links")
         if not more.isEmpty():
             # Components so far are stars already, which new links only have to join.
             components = connected_components(components.select("node", "component").union(more))
+        discard(more)
+    discard(buckets, sets, sketches)
 
     of_component = nodes.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
     of_component = of_component.select("node", "first_id", F.coalesce("component", "node").alias("component"))

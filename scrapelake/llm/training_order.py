@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +27,17 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from scrapelake.llm.words import mix, row_slices
-from scrapelake.workspace import materialize, new_folder
+from scrapelake.workspace import discard, materialize, new_folder
 
 ROUNDS = 4
 # How rank files of byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_SPACE = re.compile(r"\s{100000}")
+
 
 def slots(indexes: np.ndarray, count: int, key: int) -> np.ndarray:
     """Where a keyed permutation of ``0 .. count - 1`` sends each index."""
@@ -59,8 +64,15 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
 
 
 def encode(vocabulary: bytes, text: str | None) -> np.ndarray:
-    """Ids of a text plus one, then the boundary 0."""
-    ids = _encoding(vocabulary).encode_to_numpy(text or "", disallowed_special=())
+    """Ids of a text plus one, then the boundary 0.
+
+    Texts are cut within very long runs of white space, which the splitter can't
+    take whole; they decode to the same text.
+    """
+    encoding = _encoding(vocabulary)
+    text = text or ""
+    cuts = [0, *(found.end() for found in _LONG_SPACE.finditer(text)), len(text)]
+    ids = np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
     return np.append(ids + 1, 0).astype("<u2")
 
 
@@ -82,8 +94,7 @@ def write_training_order(
     """Write all documents as shards of token sequences and return where each document lies.
 
     ``vocabulary`` is the path of a byte-level rank file, which lists a token in
-    base64 and its id per line.  ``docs`` must be a stored table or a narrow
-    view of one, as it is read twice: once for lengths, once for tokens.
+    base64 and its id per line.
 
     Written ids are the vocabulary's plus one; 0 ends a document and fills up
     the last sequence of an input partition.  Each sequence has ``length`` ids,
@@ -99,57 +110,55 @@ def write_training_order(
     source = docs.select(F.col(text).cast("string").alias("text"), F.col(doc_id).alias("doc_id"))
     id_type = source.schema["doc_id"].dataType.simpleString()
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, total = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            sizes = np.array([len(encode(ranks.value, t.as_py())) for t in batch.column(0)], np.int64)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total, rest = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
+
+        def rows(doc_ids: pa.Array, documents: list[np.ndarray]) -> pa.RecordBatch:
+            """A row per document, with the sequences that it completes."""
+            nonlocal total, rest
+            sizes = np.array([len(ids) for ids in documents], np.int64)
             ends = total + np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else total
-            columns = [batch.column(1), pa.array(np.full(len(sizes), part, np.int32)), pa.array(ends - sizes), pa.array(sizes)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "first", "tokens"])
-
-    # Both reads must cut the files alike, also if executors come or go in between.
-    setting = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, before or str(spark.sparkContext.defaultParallelism))
-    try:
-        lengths = materialize(spark, source.mapInArrow(measure, f"doc_id {id_type}, part int, first long, tokens long"), "token-lengths")
-        totals = {part: -(-ids // room) for part, ids in lengths.groupBy("part").agg(F.sum("tokens")).collect()}
-        count, offsets = 0, {}
-        for part in sorted(totals):
-            offsets[part] = count
-            count += totals[part]
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = TaskContext.get().partitionId()
-            rest, at = np.zeros(0, "<u2"), 0
-
-            def rows(ids: np.ndarray) -> pa.RecordBatch:
-                nonlocal at
-                placed = slots(offsets.get(part, 0) + np.arange(at, at + len(ids) // room), count, key)
-                at += len(placed)
-                payload = [row.tobytes() for row in ids.reshape(-1, room)]
-                return pa.RecordBatch.from_arrays([pa.array(placed), pa.array(payload, pa.binary())], names=["slot", "ids"])
-
-            for batch in batches:
-                for few in row_slices(batch, 0):
-                    ids = np.concatenate([rest, *(encode(ranks.value, t.as_py()) for t in few.column(0))])
-                    whole = len(ids) // room * room
-                    rest = ids[whole:]
-                    yield rows(ids[:whole])
-            if len(rest):
-                yield rows(np.pad(rest, (0, room - len(rest))))
-            if at != totals.get(part, 0):
-                raise RuntimeError("the documents changed between two reads; write them to a table first")
-
-        sequences = source.mapInArrow(cut, "slot long, ids binary")
-        shard = F.floor(F.col("slot") / shard_slots).alias("shard")
-        # The text writer puts any bytes as they are, and a separator after each row: here the closing 0.
-        ordered = sequences.select(shard, "slot", F.col("ids").cast("string").alias("value")).repartition("shard").sortWithinPartitions("shard", "slot")
-        ordered.select("shard", "value").write.partitionBy("shard").option("lineSep", "\0\0").text(out)
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
+            ids = np.concatenate([rest, *documents])
+            whole = len(ids) // room
+            payload = [row.tobytes() for row in ids[: whole * room].reshape(-1, room)]
+            completed = np.diff(ends // room, prepend=total // room).astype(np.int32)
+            bounds = np.concatenate([np.zeros(1, np.int32), np.cumsum(completed, dtype=np.int32)])
+            sequences = pa.ListArray.from_arrays(pa.array(bounds), pa.array(payload, pa.binary()))
+            total, rest = int(ends[-1]), ids[whole * room :]
+            columns = [doc_ids, pa.array(np.full(len(sizes), part, np.int32)), pa.array(ends - sizes), pa.array(sizes), sequences]
+            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "first", "tokens", "sequences"])
+
+        for batch in batches:
+            for few in row_slices(batch, 0):
+                yield rows(few.column(1), [encode(ranks.value, t.as_py()) for t in few.column(0)])
+        if len(rest):
+            # No document: only what fills up the last sequence.
+            filled = rows(pa.nulls(1, id_arrow), [np.zeros(room - len(rest), "<u2")])
+            yield filled.set_column(3, "tokens", pa.array([0]))
+
+    id_arrow = to_arrow_type(source.schema["doc_id"].dataType)
+    schema = f"doc_id {id_type}, part int, first long, tokens long, sequences array<binary>"
+    packed = materialize(spark, source.mapInArrow(pack, schema), "token-sequences", compression="zstd")
+    totals = packed.groupBy("part").agg(F.sum(F.size("sequences")).alias("sequences")).collect()
+    count, offsets = 0, {}
+    for part, sequences in sorted(totals):
+        offsets[part] = count
+        count += sequences
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, number = (np.array(batch.column(i), np.int64) for i in (0, 1))
+            placed = slots(np.array([offsets[p] for p in part.tolist()], np.int64) + number, count, key)
+            yield pa.RecordBatch.from_arrays([pa.array(placed), batch.column(2)], names=["slot", "ids"])
+
+    numbered = packed.select("part", F.floor(F.col("first") / room).alias("begun"), F.posexplode("sequences").alias("pos", "ids"))
+    sequences = numbered.select("part", F.col("begun") + F.col("pos"), "ids").mapInArrow(place, "slot long, ids binary")
+    shard = F.floor(F.col("slot") / shard_slots).alias("shard")
+    # The text writer puts any bytes as they are, and a separator after each row: here the closing 0.
+    ordered = sequences.select(shard, "slot", F.col("ids").cast("string").alias("value")).repartition("shard").sortWithinPartitions("shard", "slot")
+    ordered.select("shard", "value").write.partitionBy("shard").option("lineSep", "\0\0").text(out)
+    lengths = materialize(spark, packed.where("tokens > 0").select("doc_id", "part", "first", "tokens"), "token-lengths")
+    discard(packed)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

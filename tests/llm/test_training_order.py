@@ -24,7 +24,7 @@ def test_slots_are_a_permutation_per_key(count):
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary in TOKENIZER_DIR")
 def test_documents_come_back_from_the_shards(spark, tmp_path):
     rng = random.Random(8)
-    texts = ODD_TEXTS + [prose(rng, rng.randint(0, 200)) for _ in range(80)] + ["<|endoftext|> \r\n\0 tail"]
+    texts = ODD_TEXTS + [prose(rng, rng.randint(0, 200)) for _ in range(80)] + ["<|endoftext|> \r\n\0 tail", " " * 2_000_000 + "x"]
     stored = str(tmp_path / "docs")
     documents(spark, texts).repartition(5).write.parquet(stored)
     out, length, shard_slots = str(tmp_path / "shards"), 16, 50
