@@ -36,7 +36,8 @@ ROUNDS = 4
 # How rank files of byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LONG_SPACE = re.compile(r"\s{100000}")
+MOST_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"\s{{{MOST_SPACE}}}")
 
 
 def slots(indexes: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -71,8 +72,11 @@ def encode(vocabulary: bytes, text: str | None) -> np.ndarray:
     """
     encoding = _encoding(vocabulary)
     text = text or ""
-    cuts = [0, *(found.end() for found in _LONG_SPACE.finditer(text)), len(text)]
-    ids = np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
+    if len(text) < MOST_SPACE:
+        ids = encoding.encode_to_numpy(text, disallowed_special=())
+    else:
+        cuts = [0, *(found.end() for found in _LONG_SPACE.finditer(text)), len(text)]
+        ids = np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
     return np.append(ids + 1, 0).astype("<u2")
 
 
@@ -120,13 +124,16 @@ def write_training_order(
             ends = total + np.cumsum(sizes)
             ids = np.concatenate([rest, *documents])
             whole = len(ids) // room
-            payload = [row.tobytes() for row in ids[: whole * room].reshape(-1, room)]
+            # Low and high bytes compress better apart.
+            halves = ids[: whole * room].view(np.uint8).reshape(-1, room, 2)
             completed = np.diff(ends // room, prepend=total // room).astype(np.int32)
             bounds = np.concatenate([np.zeros(1, np.int32), np.cumsum(completed, dtype=np.int32)])
-            sequences = pa.ListArray.from_arrays(pa.array(bounds), pa.array(payload, pa.binary()))
+            low, high = (
+                pa.ListArray.from_arrays(pa.array(bounds), pa.array([row.tobytes() for row in halves[:, :, i]], pa.binary())) for i in (0, 1)
+            )
             total, rest = int(ends[-1]), ids[whole * room :]
-            columns = [doc_ids, pa.array(np.full(len(sizes), part, np.int32)), pa.array(ends - sizes), pa.array(sizes), sequences]
-            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "first", "tokens", "sequences"])
+            columns = [doc_ids, pa.array(np.full(len(sizes), part, np.int32)), pa.array(ends - sizes), pa.array(sizes), low, high]
+            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "part", "first", "tokens", "low", "high"])
 
         for batch in batches:
             for few in row_slices(batch, 0):
@@ -137,9 +144,9 @@ def write_training_order(
             yield filled.set_column(3, "tokens", pa.array([0]))
 
     id_arrow = to_arrow_type(source.schema["doc_id"].dataType)
-    schema = f"doc_id {id_type}, part int, first long, tokens long, sequences array<binary>"
+    schema = f"doc_id {id_type}, part int, first long, tokens long, low array<binary>, high array<binary>"
     packed = materialize(spark, source.mapInArrow(pack, schema), "token-sequences", compression="zstd")
-    totals = packed.groupBy("part").agg(F.sum(F.size("sequences")).alias("sequences")).collect()
+    totals = packed.groupBy("part").agg(F.sum(F.size("low")).alias("sequences")).collect()
     count, offsets = 0, {}
     for part, sequences in sorted(totals):
         offsets[part] = count
@@ -149,10 +156,13 @@ def write_training_order(
         for batch in batches:
             part, number = (np.array(batch.column(i), np.int64) for i in (0, 1))
             placed = slots(np.array([offsets[p] for p in part.tolist()], np.int64) + number, count, key)
-            yield pa.RecordBatch.from_arrays([pa.array(placed), batch.column(2)], names=["slot", "ids"])
+            low, high = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, room) for i in (2, 3))
+            payload = [row.tobytes() for row in np.stack([low, high], axis=2)]
+            yield pa.RecordBatch.from_arrays([pa.array(placed), pa.array(payload, pa.binary())], names=["slot", "ids"])
 
-    numbered = packed.select("part", F.floor(F.col("first") / room).alias("begun"), F.posexplode("sequences").alias("pos", "ids"))
-    sequences = numbered.select("part", F.col("begun") + F.col("pos"), "ids").mapInArrow(place, "slot long, ids binary")
+    halves = F.posexplode(F.arrays_zip("low", "high")).alias("pos", "ids")
+    numbered = packed.select("part", F.floor(F.col("first") / room).alias("begun"), halves)
+    sequences = numbered.select("part", F.col("begun") + F.col("pos"), "ids.low", "ids.high").mapInArrow(place, "slot long, ids binary")
     shard = F.floor(F.col("slot") / shard_slots).alias("shard")
     # The text writer puts any bytes as they are, and a separator after each row: here the closing 0.
     ordered = sequences.select(shard, "slot", F.col("ids").cast("string").alias("value")).repartition("shard").sortWithinPartitions("shard", "slot")
