@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scrapelake.llm import decontamination, jaccard, jobs, mixing, toxicity, training_order
-from scrapelake.workspace import materialize, table_path
+from scrapelake.workspace import discard, materialize, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,6 +51,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the stored documents and return the result of the last."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+    for number, (name, stage) in enumerate(STAGES):
+        before, docs = docs, materialize(spark, stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        if number:
+            discard(before)
     return docs
