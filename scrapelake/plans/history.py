@@ -72,8 +72,9 @@ def align_wide_outer(spark: SparkSession, tables_dir: str, job: str = EXPORT_JOB
 def export_wide(spark: SparkSession, selected: DataFrame, mode: str, header: bool, out: str) -> DataFrame:
     """Align selected samples, write the wide table as CSV to a new folder and return it in long form."""
     metrics = align.metric_names(selected)
-    wide = materialize(spark, align.align_wide(selected, metrics, mode=mode), "history_wide")
-    csv_io.csv_sink(wide, out, header=header)
+    columns = align.positions(metrics)
+    wide = materialize(spark, align.align_wide(selected, metrics, mode=mode, columns=columns), "history_wide")
+    csv_io.csv_sink(wide, out, header=["time", *metrics] if header else False)
     return align.wide_to_long(wide, metrics)
 
 
@@ -121,8 +122,9 @@ def history_csv_read_back(spark: SparkSession, tables_dir: str, job: str = EXPOR
     selected = selected_history(spark, tables_dir, job)
     metrics = align.metric_names(selected)
     path = new_folder(spark, "history_export")
-    csv_io.csv_sink(align.align_wide(selected, metrics, mode=align.CHAIN), path, header=False)
-    wide = csv_io.read_wide_csv(spark, path, metrics)
+    columns = align.positions(metrics)
+    csv_io.csv_sink(align.align_wide(selected, metrics, mode=align.CHAIN, columns=columns), path, header=False)
+    wide = csv_io.read_wide_csv(spark, path, columns)
     return align.wide_to_long(wide, metrics)
 
 

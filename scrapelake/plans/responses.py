@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrapelake.functions import json as J
 from scrapelake.operators import align
 from scrapelake.operators.joins import checked_broadcast
-from scrapelake.sources import csv as csv_io
+from scrapelake.plans.history import export_wide
 from scrapelake.sources import responses as R
 from scrapelake.sources.tables import read_responses
 from scrapelake.sources.topic import as_messages, topic_sink
@@ -105,10 +105,7 @@ def history_export_from_responses(
     rows = samples.join(checked_broadcast(kept, "response_kept_series"), ["metric", "series"], "left_semi")
     one = rows.groupBy("metric", "ts").agg(F.max_by("value", F.struct(*LATEST)).alias("value"))
     one = materialize(spark, one, "response_history")
-    metrics = align.metric_names(one)
-    wide = materialize(spark, align.align_wide(one, metrics, mode=align.CHAIN), "response_history_wide")
-    csv_io.csv_sink(wide, out or new_folder(spark, "history_export_from_responses"), header=False)
-    return align.wide_to_long(wide, metrics)
+    return export_wide(spark, one, align.CHAIN, header=False, out=out or new_folder(spark, "history_export_from_responses"))
 
 
 def snapshot_publish_from_polls(

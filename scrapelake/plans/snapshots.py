@@ -43,11 +43,13 @@ def snapshot_round_trip(spark: SparkSession, tables_dir: str, job: str = SNAPSHO
     """Encode periodic snapshots as messages, decode them with the declared schema, one row per value."""
     snaps = materialize(spark, Sn.periodic_snapshots(read_samples(spark, tables_dir), job), "snapshots")
     metrics = seen_metrics(snaps)
-    schema = J.snapshot_schema(metrics)
-    decoded = encoded_snapshots(snaps).select("tick", J.decode_snapshot(F.col("payload"), schema).alias("r"))
-    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col("r")[m].alias("value")) for m in metrics])
-    rows = decoded.select("tick", F.col("r.timestamp").alias("timestamp"), F.explode(cells).alias("c"))
-    return rows.where(F.col("c.value").isNotNull()).select("tick", "c.metric", "timestamp", "c.value")
+    # Looked up by exact name: as fields of a struct, names that differ only in case would be ambiguous.
+    decoded = encoded_snapshots(snaps).select("tick", J.object_members(F.col("payload")).alias("r"))
+    cells = [F.struct(F.lit(m).alias("metric"), F.try_element_at("r", F.lit(m)).alias("value")) for m in metrics]
+    cells = F.array(*cells).cast("array<struct<metric:string,value:string>>")
+    timestamp = F.try_element_at("r", F.lit(J.TIMESTAMP_FIELD)).try_cast("decimal(13,3)")
+    rows = decoded.select("tick", timestamp.alias("timestamp"), F.inline(cells)).where(F.col("value").isNotNull())
+    return rows.select("tick", "metric", "timestamp", "value")
 
 
 def snapshot_publish(
