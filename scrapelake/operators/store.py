@@ -1,106 +1,53 @@
 """A de-duplicated sample store maintained by merging batches, late rows included.
 
-The store is Parquet partitioned by the UTC hour of the sample time
-(``ts_hour``).  Merging a batch rewrites only the hours the batch touches:
-those partitions are read back, unioned with the batch, reduced to one row
-per (metric, series_idx, ts) by the same rule as ``dedup_samples`` (latest
-delivery, then greatest text), written once to the shared folder to cut the
-lineage to the files about to be replaced, and then written over those hours
-with dynamic partition overwrite.  Merging
-is idempotent, so re-applying a batch changes nothing.  A ledger of applied
-batch ids, written after each merge, lets a stopped run resume at the next
-unapplied batch.
+A merge rewrites only the hours that a batch touches, reduced to one row per
+(metric, series_idx, ts) by the same rule as ``dedup_samples`` (latest delivery,
+then greatest text).  It is idempotent, so re-applying a batch changes nothing,
+and a merge that was stopped has no effect (see ``hour_table``).  The table's log
+names the batches applied, so a stopped run resumes at the next one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scrapelake.functions.time import epoch_hour
+from scrapelake.functions.time import MICROS_PER_HOUR, epoch_hour
 from scrapelake.operators import samples as S
+from scrapelake.operators.hour_table import HourTable
 from scrapelake.sources.tables import SAMPLES_SCHEMA
-from scrapelake.workspace import materialize
 
 STORE_COLUMNS = ["metric", "series_idx", "ts", "labels", "value", "ingested_at"]
-PARTITION = "ts_hour"
-HOUR_MICROS = 3_600_000_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _table(spark: SparkSession, store: str) -> HourTable:
+    return HourTable(spark, store, T.StructType([SAMPLES_SCHEMA[name] for name in STORE_COLUMNS]))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The store's rows (empty if nothing has been merged yet)."""
-    data = f"{store}/data"
-    if not _exists(spark, data):
-        return spark.createDataFrame([], SAMPLES_SCHEMA).select(*STORE_COLUMNS)
-    return spark.read.parquet(data).select(*STORE_COLUMNS)
+    return _table(spark, store).read()
 
 
-def applied_batches(spark: SparkSession, store: str) -> set:
-    """Batch ids (epoch microseconds of the ingestion hour) already merged, from the ledger."""
-    ledger = f"{store}/applied"
-    if not _exists(spark, ledger):
-        return set()
-    return {r[0] for r in spark.read.parquet(ledger).select("batch").collect()}
-
-
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
-    """Merge one batch of sample rows into the store, rewriting only the hours it touches.
-
-    Adaptive execution deals each hour's rows to as many tasks as their size
-    asks for, so a heavy hour never lands in a single task.
-    """
-    rows = batch.select(*STORE_COLUMNS).withColumn(PARTITION, epoch_hour(F.col("ts")))
-    hours = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    if not hours:
-        return
-    data = f"{store}/data"
-    current = read_store(spark, store)
-    if _exists(spark, data):
-        current = spark.read.parquet(data).where(F.col(PARTITION).isin(hours)).select(*STORE_COLUMNS)
-    union = current.unionByName(rows.drop(PARTITION))
-    merged = S.dedup_samples(union).select(*STORE_COLUMNS).withColumn(PARTITION, epoch_hour(F.col("ts")))
-    merged = materialize(spark, merged, "store_merge")
-    (
-        merged.hint("rebalance", PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(data)
-    )
-
-
-def record_applied(spark: SparkSession, store: str, batch_id) -> None:
-    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(f"{store}/applied")
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int | None = None) -> None:
+    """Merge one batch of sample rows into the store, rewriting only the hours it touches."""
+    _table(spark, store).merge(batch, S.dedup_samples, batch_id)
 
 
 def upsert_hourly(spark: SparkSession, samples: DataFrame, store: str, stop_after: int | None = None) -> int:
     """Apply the samples to the store in hourly ingestion batches, in time order.
 
-    Batches already in the ledger are skipped, so calling this again after a
-    stop resumes at the next unapplied batch.  ``stop_after`` applies at most
-    that many batches in this call.  Returns the number applied.
+    Batches already applied are skipped, so calling this again after a stop
+    resumes at the next one.  ``stop_after`` applies at most that many batches in
+    this call.  Returns the number applied.
     """
     hour = F.unix_micros(epoch_hour(F.col("ingested_at")))
     batches = [r[0] for r in samples.select(hour.alias("h")).distinct().orderBy("h").collect()]
-    done = applied_batches(spark, store)
-    applied = 0
-    for batch_id in batches:
-        if batch_id in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
+    done = _table(spark, store).batches()
+    due = [batch_id for batch_id in batches if batch_id not in done][:stop_after]
+    for batch_id in due:
         # A literal range (not a computed hour) so the scan skips other hours' row groups.
-        start = S.instant(batch_id)
-        end = S.instant(batch_id + HOUR_MICROS)
-        merge_batch(spark, store, samples.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)))
-        record_applied(spark, store, batch_id)
-        applied += 1
-    return applied
-
+        start, end = S.instant(batch_id), S.instant(batch_id + MICROS_PER_HOUR)
+        merge_batch(spark, store, samples.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), batch_id)
+    return len(due)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scrapelake.functions import json as J
 from scrapelake.operators import align
+from scrapelake.operators.hour_table import HourTable
 from scrapelake.operators.joins import checked_broadcast
 from scrapelake.plans.history import export_wide
 from scrapelake.sources import responses as R
@@ -54,33 +56,37 @@ def _range_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("series", R.series_name(F.col("metric"), F.col("labels")))
 
 
-def merge_samples(store: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge decoded samples into a store keyed by (series, ts).
+ANSWERED_SAMPLES = "series string, ts timestamp, best struct<requested_at:timestamp,response_id:bigint,metric:string,value:string>, response_ids array<bigint>"
 
-    The value of the latest answer (requested_at, then response_id) wins and
-    the answers holding each sample are kept as a set, so merging the same
-    answers again changes nothing.
+
+def _latest_answers(rows: DataFrame) -> DataFrame:
+    """One row per (series, ts): the latest answer's value, and the set of answers that hold the sample."""
+    ids = F.array_distinct(F.flatten(F.collect_list("response_ids")))
+    return rows.groupBy("series", "ts").agg(F.max("best").alias("best"), ids.alias("response_ids"))
+
+
+def merge_answers(spark: SparkSession, answers: DataFrame, store: str) -> DataFrame:
+    """Merge the samples of range answers into a store keyed by (series, ts), and return the store.
+
+    The value of the latest answer (requested_at, then response_id) wins.
+    Merging the same answers again changes nothing, and a merge that is stopped
+    leaves the store as it was.
     """
-    contrib = incoming.select(
-        "series",
-        "ts",
-        F.struct(*LATEST, "metric", "value").alias("best"),
-        F.array("response_id").alias("response_ids"),
-    )
-    if store is not None:
-        contrib = contrib.unionByName(store.select("series", "ts", "best", "response_ids"))
-    return contrib.groupBy("series", "ts").agg(
-        F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("response_ids"))).alias("response_ids")
-    )
+    rows = R.decode_range(R.usable(answers, "range"), keep=["response_id", "requested_at"])
+    series = R.series_name(F.col("metric"), F.col("labels")).alias("series")
+    best = F.struct(*LATEST, "metric", "value").alias("best")
+    table = HourTable(spark, store, T.StructType.fromDDL(ANSWERED_SAMPLES))
+    table.merge(rows.select(series, "ts", best, F.array("response_id").alias("response_ids")), _latest_answers)
+    return table.read()
 
 
-def response_samples_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples of all range answers merged into one stored table without the slice overlap."""
-    path = new_folder(spark, "response_store")
-    merged = merge_samples(None, _range_samples(spark, tables_dir))
-    merged.write.parquet(path)
-    store = spark.read.parquet(path)
-    return store.select(
+def response_samples_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Samples of all range answers merged into a stored table without the slice overlap.
+
+    ``store`` names the table's folder, which may hold earlier answers; by default a new one is used.
+    """
+    merged = merge_answers(spark, read_responses(spark, tables_dir), store or new_folder(spark, "response_store"))
+    return merged.select(
         "series",
         "ts",
         F.col("best.metric").alias("metric"),

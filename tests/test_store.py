@@ -1,11 +1,16 @@
 """The hourly-merge sample store: late rows, repeats, idempotence and resuming after a stop."""
 
 import datetime as dt
+import os
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from scrapelake.operators import samples as S
 from scrapelake.operators import store as St
-from scrapelake.sources.tables import SAMPLES_SCHEMA
+from scrapelake.plans import responses
+from scrapelake.sources.tables import SAMPLES_SCHEMA, read_responses
 from scrapelake.workspace import shared_root
 
 UTC = dt.timezone.utc
@@ -68,3 +73,31 @@ def test_late_rows_change_earlier_hours(spark):
     got = {(r.metric, r.series_idx, r.ts): r.value for r in St.read_store(spark, store).collect()}
     assert got[("up", 0, t(0, 0, 30).replace(tzinfo=None))] == "0"
     assert got[("cpu", 0, t(2, 0).replace(tzinfo=None))] == "9"
+
+
+def test_a_stopped_merge_has_no_effect(spark, monkeypatch):
+    samples, store = _frame(spark), _fresh_store(spark)
+    St.upsert_hourly(spark, samples, store, stop_after=1)
+    before = _rows(St.read_store(spark, store))
+
+    def stop(self, *_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        # The data of the merge is written, but not yet its line in the log.
+        patched.setattr(type(samples), "coalesce", stop)
+        with pytest.raises(KeyboardInterrupt):
+            St.upsert_hourly(spark, samples, store)
+    assert _rows(St.read_store(spark, store)) == before
+    assert St.upsert_hourly(spark, samples, store) == 3
+    assert _rows(St.read_store(spark, store)) == _rows(S.dedup_samples(samples))
+
+
+def test_answers_merge_into_an_existing_store(spark, data_root):
+    answers = read_responses(spark, os.path.join(data_root, "sf0.001"))
+    whole = responses.merge_answers(spark, answers, _fresh_store(spark))
+    store = _fresh_store(spark)
+    for part in (answers.where("response_id % 2 = 0"), answers.where("response_id % 2 = 1"), answers):
+        merged = responses.merge_answers(spark, part, store)
+    ordered = [df.withColumn("response_ids", F.array_sort("response_ids")) for df in (whole, merged)]
+    assert whole.count() and ordered[0].exceptAll(ordered[1]).isEmpty() and whole.count() == merged.count()
