@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from scrapelake.llm.words import LINE_CODES, SPACE, SPACE_CODES, SPACE_LOWER_CODES, hash_words, list_column, mix, row_slices, text_bytes, windows, with_text_columns
-from scrapelake.operators.joins import DEFAULT_MAX_ROWS
+from scrapelake.operators.joins import DEFAULT_MAX_ROWS, checked_broadcast
 from scrapelake.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -138,15 +138,18 @@ def remove_common_lines(
     text: str = "text",
     doc_id: str = "doc_id",
     host: str = "source",
-    max_documents: int = 100,
-    min_line_words: int = 4,
+    max_documents: int = 5,
+    max_share: float = 0.01,
+    min_line_words: int = 2,
     most_shared: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """The documents without lines that are common on their host: ``doc_id``, ``text``, ``COUNT_FIELDS``, ``common_words``.
 
-    A line is common if more than ``max_documents`` documents of the host have
-    it, ignoring case, spacing and digits, and it has at least
-    ``min_line_words`` words.  The host's first document with the line, by id,
+    A line is common if more than ``max_documents`` documents of the host and
+    more than ``max_share`` of them all have it, ignoring case, spacing and
+    digits, and it has at least ``min_line_words`` words.  So a host has no more
+    common lines than ``1 / max_share`` of its documents hold on average,
+    however large it is.  The host's first document with the line, by id,
     keeps it, so no text vanishes altogether.  The counts are those of the
     whole text; ``common_words`` of its words were taken out.  Null texts stay
     null and have no words, null hosts count as one host, and each row counts
@@ -156,7 +159,9 @@ def remove_common_lines(
     spark = docs.sparkSession
     source = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.xxhash64(host).alias("host_key"))
     common = _line_sets(source, ["doc_id", "host_key"], min_line_words).groupBy("host_key", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-    common = common.where(F.col("documents") > max_documents).select("host_key", "line", F.xxhash64("first_id").alias("first_key"))
+    sizes = checked_broadcast(source.groupBy("host_key").agg(F.count("*").alias("host_documents")), "host-sizes")
+    common = common.where(F.col("documents") > max_documents).join(sizes, "host_key")
+    common = common.where(F.col("documents") > max_share * F.col("host_documents")).select("host_key", "line", F.xxhash64("first_id").alias("first_key"))
     common = materialize(spark, common, "common-lines")
     source = source.withColumn("id_key", F.xxhash64("doc_id"))
     shared = None

@@ -50,7 +50,7 @@ def test_common_lines_are_taken_out_of_the_texts(spark, most_shared):
     own = [prose(rng, 60).strip() for _ in range(12)]
     texts = [f"All rights  reserved, {1990 + k}\n\n{body}\nüber uns und MEHR davon\n{'short line' if k % 2 else ''}" for k, body in enumerate(own)]
     texts += ["über uns und mehr davon", "all rights reserved, 2007\nüber uns und mehr davon\n", None, ""]
-    rows = remove_common_lines(documents(spark, texts, sources=["host"]), max_documents=5, most_shared=most_shared).collect()
+    rows = remove_common_lines(documents(spark, texts, sources=["host"]), max_documents=5, min_line_words=4, most_shared=most_shared).collect()
     found = {row.doc_id: (row.text, row.common_words) for row in rows}
     assert found.pop(0) == (texts[0], 0)
     rest = {k: (f"\n{own[k]}\n{'short line' if k % 2 else ''}", 9) for k in range(1, 12)}
@@ -63,5 +63,17 @@ def test_a_rest_below_the_least_length_is_rejected(spark):
     assert {row.doc_id for row in judge_documents(docs, max_documents=5).collect() if row.kept} == {0}
 
 
+def test_the_limit_follows_the_size_of_the_host(spark):
+    notice = "subscribe to our letter for more of this"
+    small = [f"{prose(random.Random(k), 60).strip()}\n{notice}\nread more" for k in range(20)]
+    docs = documents(spark, small, sources=["small"])
+    left = {row.doc_id: row.text for row in remove_common_lines(docs).collect()}
+    assert [k for k, text in left.items() if notice in text or "read more" in text] == [0]
+    # The same twenty are a small part of a larger host, which keeps its lines.
+    large = documents(spark, small + [prose(random.Random(k), 9) for k in range(20, 220)], sources=["large"])
+    assert remove_common_lines(large, max_share=0.1).where("common_words > 0").count() == 0
+    assert remove_common_lines(large, max_share=0.05).where("common_words > 0").count() == 19
+
+
 def test_no_documents(spark):
     assert judge_documents(documents(spark, ["x"]).limit(0)).count() == 0
