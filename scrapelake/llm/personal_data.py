@@ -106,13 +106,24 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _overlaps(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
-    return any(a < end and start < b for _, a, b in spans)
+class _Taken:
+    """Which characters of a text lie in spans, so that a new span is tested by its own length alone."""
+
+    def __init__(self, text: str, spans: list[tuple[str, int, int]]):
+        self._marks = bytearray(len(text))
+        for _, start, end in spans:
+            self.add(start, end)
+
+    def add(self, start: int, end: int) -> None:
+        self._marks[start:end] = b"\1" * (end - start)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return self._marks.find(1, start, end) >= 0
 
 
 def proposals(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Spans in other forms that may be personal data, apart from strict ones."""
-    found = []
+    found, taken = [], _Taken(text, strict)
     for kind, pattern in _LOOSE.items():
         if kind == "email":
             # Every match has one of these, and looking for them takes far less time than the pattern.
@@ -121,7 +132,7 @@ def proposals(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str,
                 continue
         elif kind == "ip" and "." not in text:
             continue
-        found += [(kind, *m.span()) for m in pattern.finditer(text) if not _overlaps(*m.span(), strict)]
+        found += [(kind, *m.span()) for m in pattern.finditer(text) if not taken.overlaps(*m.span())]
     return found
 
 
@@ -227,10 +238,10 @@ def examples(text: str) -> Iterator[tuple[float, list[float]]]:
 
 
 def fit_proposals(docs: DataFrame, text: str = "text", most_rows: int = MOST_ROWS) -> CalibratedTrees:
-    """Learn to judge proposals from at most ``most_rows`` documents, picked by a hash of their texts."""
+    """Learn to judge proposals from at most ``most_rows`` different texts, picked by their hashes."""
     spark = docs.sparkSession
     order = F.xxhash64("text")
-    hashes = docs.select(F.col(text).alias("text")).where("text IS NOT NULL AND text RLIKE '[0-9@]'").select(order.alias("order"))
+    hashes = docs.select(F.col(text).alias("text")).where("text IS NOT NULL AND text RLIKE '[0-9@]'").select(order.alias("order")).distinct()
     last = hashes.orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
     sample = docs.select(F.col(text).alias("text")).where(order <= F.lit(last)).where("text RLIKE '[0-9@]'").dropDuplicates(["text"])
 
@@ -259,11 +270,11 @@ def find_spans(text: str, model: CalibratedTrees | None, least_score: float = LE
     loose = [p for p in proposals(text, strict) if not is_harmless(text, *p)] if model else []
     if loose:
         scores = model.scores(np.array([describe(text, *span) for span in loose], float))
-        taken: list[tuple[str, int, int]] = []
+        taken = _Taken(text, [])
         for k in np.argsort(-scores, kind="stable"):
-            if scores[k] >= least_score and not _overlaps(*loose[k][1:], taken):
-                taken.append(loose[k])
-        spans += [(*span, False) for span in taken]
+            if scores[k] >= least_score and not taken.overlaps(*loose[k][1:]):
+                taken.add(*loose[k][1:])
+                spans.append((*loose[k], False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), *s[1:3]))
 
 
@@ -280,6 +291,18 @@ def find_personal_data(docs: DataFrame, model: CalibratedTrees | None, text: str
     return with_text_columns(docs, [SPANS_FIELD], find, text, keep)
 
 
+def redact_personal_data(docs: DataFrame, model: CalibratedTrees | None, text: str = "text") -> DataFrame:
+    """The documents with all personal data in their texts replaced by its kind; null texts stay null."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(column: pa.Array) -> list[pa.Array]:
+        texts = column.to_pylist()
+        return [pa.array([t and redact(t, find_spans(t, shared.value)) for t in texts], pa.string())]
+
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return with_text_columns(docs, [StructField(text, StringType())], clean, text).select(*columns)
+
+
 def redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     """The text with each span, or run of overlapping ones, replaced by its first kind in angle brackets."""
     parts, done = [], 0

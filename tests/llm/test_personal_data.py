@@ -2,10 +2,11 @@
 
 import random
 import re
+import time
 
 import pytest
 
-from scrapelake.llm.personal_data import find_personal_data, find_spans, fit_proposals, passes_luhn, proposals, redact, strict_spans
+from scrapelake.llm.personal_data import find_personal_data, find_spans, fit_proposals, passes_luhn, proposals, redact, redact_personal_data, strict_spans
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 PIECES = ["a.b@c.de", "@", "x@y", "a@b@c-d.e.f", "1.2.3.4", "256.1.1.1", "0001.2.3.04", "1.2.3.4.5.6.7.8", "4539 1488 0343 6467", "4539148803436468", "45391488-03436467 1",
@@ -67,6 +68,16 @@ def test_other_forms_are_learned_from_rewritten_spans(spark):
     assert len(rows) == len(texts)
     for row in rows:
         assert [(s.kind, s.start, s.end) for s in row.spans if s.strict] == brute(texts[row.doc_id] or "")
+    cleaned = redact_personal_data(docs, model)
+    assert cleaned.columns == docs.columns
+    for row in cleaned.collect():
+        before = texts[row.doc_id]
+        assert row.text == (before and redact(before, find_spans(before, model)))
+        assert not brute(row.text or "")
+    many = " ".join(f"{k % 200 + 1}.17.{k % 90}.9 or {k % 200 + 1}[.]18[.]{k % 90}[.]9" for k in range(100_000))
+    began = time.process_time()
+    assert len(find_spans(many, model)) == 200_000
+    assert time.process_time() - began < 120
     assert find_personal_data(docs.limit(0), fit_proposals(docs.limit(0))).count() == 0
 
 
