@@ -3,7 +3,8 @@
 Training texts are cut into shards (some megabytes of rows in one task), and
 each shard gets a suffix array of its words.  Every benchmark suffix that
 starts a window is then binary-searched in it, which gives all places where
-the window stands; adjoining places join into longest verbatim matches.
+the window stands.  From there each match is followed along its benchmark item
+in both directions, so it ends where the two texts part.
 
 Only suffixes that can match at all enter the array: their first word starts
 some window, and no word up to that window's length is foreign to the
@@ -13,6 +14,7 @@ benchmark goes to the tasks in blocks of bounded size; documents never move.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,15 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from scrapelake.llm.words import ALPHANUMERIC_CODES, column_words, list_column, row_slices
+from scrapelake.workspace import discard, materialize
 
 WINDOW = 13
 # Benchmark text per broadcast block; its index takes about ten times as much memory.
 BLOCK_BYTES = 8 << 20
+# Blocks that a task holds at once; with more, documents are written out in between.
+BLOCKS_AT_ONCE = 4
 # Suffixes sorted at a time.
 SHARD_SUFFIXES = 200_000
 
 MATCH_FIELDS = [
     StructField("n_words", LongType()),
+    StructField("n_matched", LongType()),
     StructField("match_starts", ArrayType(IntegerType())),
     StructField("match_lengths", ArrayType(IntegerType())),
     StructField("items", ArrayType(StringType())),
@@ -49,6 +55,11 @@ class BenchmarkIndex:
     are ``owners[owner_rows[i]:owner_rows[i + 1]]``, indexes into ``items``.
     ``shortest`` gives, per word number, the size of the shortest window that
     starts with the word.
+
+    ``text`` holds the word numbers of all items in a row, four bytes each, and
+    ``first`` and ``end`` the item's bounds for each word.  ``suffixes`` lists the
+    words at which a full window starts, in the order of the text from there to
+    the item's end.  ``longest`` is the length of the longest item.
     """
 
     vocabulary: np.ndarray
@@ -58,6 +69,11 @@ class BenchmarkIndex:
     owners: np.ndarray
     owner_rows: np.ndarray
     items: list
+    text: bytes
+    first: np.ndarray
+    end: np.ndarray
+    suffixes: np.ndarray
+    longest: int
 
 
 def _as_keys(numbers: np.ndarray) -> np.ndarray:
@@ -72,6 +88,19 @@ def _suffixes(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return np.where(inside, numbers[np.where(inside, at, 0)], 0)
 
 
+def _suffix_ranks(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The rank of each suffix among all, equal ones sharing theirs; a suffix stops at its end."""
+    at, ranks, length = np.arange(len(numbers)), numbers, 1
+    longest = int((ends - at).max(initial=0))
+    while length < longest and ranks.max() < len(ranks):
+        # Ranks by the first words, paired with those of the same number of words after them, rank twice as many.
+        after = at + length
+        rest = np.where(after < ends, ranks[np.minimum(after, len(ranks) - 1)], 0)
+        _, ranks = np.unique(ranks * (len(ranks) + 1) + rest, return_inverse=True)
+        ranks, length = ranks + 1, 2 * length
+    return ranks
+
+
 def index_benchmark(items: pa.Array, texts: pa.Array) -> BenchmarkIndex:
     """Index the windows of a benchmark's items; one of fewer words than a window is a window itself."""
     words = column_words(texts, ALPHANUMERIC_CODES)
@@ -89,6 +118,8 @@ def index_benchmark(items: pa.Array, texts: pa.Array) -> BenchmarkIndex:
     owned = np.unique(np.stack([window[known], item_of_row[rows[starts]][known]], axis=1), axis=0)
     shortest = np.full(len(vocabulary) + 1, np.iinfo(np.int64).max)
     np.minimum.at(shortest, numbers[starts], size)
+    end = words.rows[1:][rows]
+    full = starts[size == WINDOW]
     return BenchmarkIndex(
         vocabulary,
         shortest,
@@ -97,6 +128,11 @@ def index_benchmark(items: pa.Array, texts: pa.Array) -> BenchmarkIndex:
         owned[:, 1],
         np.searchsorted(owned[:, 0], np.arange(len(keys) + 1)),
         list(names),
+        numbers.astype(">u4").tobytes(),
+        words.rows[:-1][rows],
+        end,
+        full[np.argsort(_suffix_ranks(numbers, end)[full], kind="stable")],
+        int(words.counts.max(initial=0)),
     )
 
 
@@ -112,12 +148,11 @@ def _numbers(index: BenchmarkIndex, hashes: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def search(index: BenchmarkIndex, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places of benchmark windows in a shard: first words, and numbers of the windows."""
+def search(index: BenchmarkIndex, numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of benchmark windows in a shard, given by its words' numbers: first words, and numbers of the windows."""
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if not len(hashes) or not len(index.keys):
+    if not len(numbers) or not len(index.keys):
         return nothing
-    numbers = _numbers(index, hashes)
     row_end = np.repeat(rows[1:], np.diff(rows))
     at = np.arange(len(numbers))
     foreign = np.where(numbers == 0, at, len(numbers))
@@ -142,6 +177,58 @@ def search(index: BenchmarkIndex, hashes: np.ndarray, rows: np.ndarray) -> tuple
     return (np.concatenate(places), np.concatenate(windows)) if places else nothing
 
 
+def _common(a: bytes, b: bytes) -> int:
+    """How many words two texts begin with in common."""
+    size = min(len(a), len(b)) // 4
+    differ = np.frombuffer(a, np.uint32, size) != np.frombuffer(b, np.uint32, size)
+    return int(differ.argmax()) if differ.any() else size
+
+
+def _longest_at(index: BenchmarkIndex, text: bytes, place: int, start: int, end: int) -> tuple[int, int]:
+    """Bounds of the longest match from ``place`` on, followed back along the same item; the document has ``start`` to ``end``."""
+
+    def suffix(k: int) -> bytes:
+        return index.text[4 * k : 4 * int(index.end[k])]
+
+    # No match is longer than the longest item, so a long document isn't copied for each of its matches.
+    rest = text[4 * place : 4 * min(end, place + index.longest)]
+    # The benchmark's suffixes next to this one in order have most in common with it.
+    k = bisect_left(index.suffixes, rest, key=suffix)
+    length, origin = max((_common(suffix(int(o)), rest), int(o)) for o in index.suffixes[max(0, k - 1) : k + 1])
+    back = min(place - start, origin - int(index.first[origin]))
+    before, known = (np.frombuffer(t, np.uint32, back, 4 * (p - back))[::-1] for t, p in ((text, place), (index.text, origin)))
+    differ = before != known
+    return place - (int(differ.argmax()) if differ.any() else back), place + length
+
+
+def longest_matches(index: BenchmarkIndex, numbers: np.ndarray, rows: np.ndarray, places: np.ndarray, windows: np.ndarray) -> set[tuple[int, int]]:
+    """Bounds of the matches that cover all windows found, none of which goes on along its item at either end."""
+    size = index.sizes[windows]
+    # A shorter window is an item as a whole.
+    found = set(zip(places[size < WINDOW].tolist(), (places + size)[size < WINDOW].tolist(), strict=True))
+    places = np.unique(places[size == WINDOW])
+    text = numbers.astype(">u4").tobytes() if len(places) else b""
+    k = 0
+    while k < len(places):
+        place = int(places[k])
+        row = int(np.searchsorted(rows, place, side="right")) - 1
+        start, end = _longest_at(index, text, place, int(rows[row]), int(rows[row + 1]))
+        found.add((start, end))
+        # The next match begins with the first window that isn't wholly inside this one.
+        k = int(np.searchsorted(places, end - WINDOW + 1))
+    return found
+
+
+def _outermost(matches: set[tuple[int, int]]) -> np.ndarray:
+    """The matches that lie in no other one, in order, as rows of start and end."""
+    kept, until = [], -1
+    for start, end in sorted(matches, key=lambda m: (m[0], -m[1])):
+        if end > until:
+            kept.append((start, end))
+            until = end
+    return np.array(kept, np.int64).reshape(-1, 2)
+
+
 def _owned_items(index: BenchmarkIndex, row: np.ndarray, window: np.ndarray) -> dict[int, set]:
     """The items that own the windows found in each row."""
     found: dict[int, set] = {}
@@ -154,31 +241,29 @@ def _owned_items(index: BenchmarkIndex, row: np.ndarray, window: np.ndarray) ->
 def match_texts(index: BenchmarkIndex, texts: pa.Array, earlier: list[pa.Array] | None = None) -> list[pa.Array]:
     """Columns of ``MATCH_FIELDS`` for some rows, joined with those that earlier blocks have given."""
     words = column_words(texts, ALPHANUMERIC_CODES)
-    places, windows = search(index, words.hashes, words.rows)
-    until = np.zeros(len(words.hashes), np.int64)
-    np.maximum.at(until, places, places + index.sizes[windows])
+    numbers = _numbers(index, words.hashes) if len(index.vocabulary) else np.zeros(len(words.hashes), np.int64)
+    places, windows = search(index, numbers, words.rows)
+    matches = longest_matches(index, numbers, words.rows, places, windows)
     items = _owned_items(index, np.searchsorted(words.rows, places, side="right") - 1, windows) if len(places) else {}
     if earlier:
-        _, starts, lengths, names = earlier
+        _, _, starts, lengths, names = earlier
         for row, (s, n, i) in enumerate(zip(starts.to_pylist(), lengths.to_pylist(), names.to_pylist(), strict=True)):
-            if s:
-                s = np.array(s) + words.rows[row]
-                np.maximum.at(until, s, s + np.array(n))
+            at = int(words.rows[row])
+            matches.update((at + start, at + start + length) for start, length in zip(s, n, strict=True))
             if i:
                 items.setdefault(row, set()).update(i)
-    at = np.arange(len(until))
-    hit = np.maximum.accumulate(until) > at if len(until) else np.zeros(0, bool)
-    row = words.row_of_word()
-    joined = hit[1:] & hit[:-1] & (row[1:] == row[:-1])
-    first, last = hit.copy(), hit.copy()
-    first[1:] &= ~joined
-    last[:-1] &= ~joined
-    first, last = np.flatnonzero(first), np.flatnonzero(last)
-    per_row = np.bincount(row[first], minlength=len(texts))
+    starts, ends = _outermost(matches).T
+    row = np.searchsorted(words.rows, starts, side="right") - 1
+    per_row = np.bincount(row, minlength=len(texts))
+    # Matches are in order at both ends; each adds the words after the one before it.
+    added = ends - np.maximum(starts, np.concatenate([[0], ends[:-1]])[: len(ends)])
+    matched = np.zeros(len(texts), np.int64)
+    np.add.at(matched, row, added)
     return [
         pa.array(words.counts, pa.int64()),
-        list_column(first - words.rows[row[first]], per_row, pa.int32()),
-        list_column(last - first + 1, per_row, pa.int32()),
+        pa.array(matched, pa.int64()),
+        list_column(starts - words.rows[row], per_row, pa.int32()),
+        list_column(ends - starts, per_row, pa.int32()),
         pa.array([sorted(items.get(r, ())) for r in range(len(texts))], pa.list_(pa.string())),
     ]
 
@@ -211,7 +296,9 @@ def match_benchmark(
     """Add to each document its words, its longest verbatim matches with the benchmark, and the items matched.
 
     ``match_starts`` and ``match_lengths`` count words of the document, where
-    words are runs of letters and digits, A-Z lower-cased.  Null and empty
+    words are runs of letters and digits, A-Z lower-cased.  Each match stands
+    in one item and goes on along it at neither end; matches may overlap, and
+    ``n_matched`` counts every word in them once.  Null and empty
     texts have no words and match nothing; null or empty items match nothing;
     items without an id match, but aren't listed.  Repeated rows give repeated
     results.  An empty benchmark matches nothing.  ``keep`` names the columns
@@ -221,17 +308,23 @@ def match_benchmark(
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
+    written = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         columns = [pa.concat_arrays(rows[c].chunks) if rows.num_rows else pa.array([], pa.string()) for c in ("item", "text")]
         carried = docs.columns if keep is None or block + 1 < blocks else keep
         docs = _match_block(docs, text, spark.sparkContext.broadcast(index_benchmark(*columns)), block > 0, carried)
+        if (block + 1) % BLOCKS_AT_ONCE == 0 and block + 1 < blocks:
+            before, docs = written, materialize(spark, docs, "matched-so-far")
+            written = docs
+            if before is not None:
+                discard(before)
     return docs
 
 
 def matched_words() -> Column:
     """Words of a document inside matches."""
-    return F.aggregate("match_lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    return F.col("n_matched")
 
 
 def is_contaminated(one_in: int = 20) -> Column:

@@ -31,6 +31,18 @@ def brute(texts, items):
         yield len(found), len(hit), sorted(str(n) for n in names if n is not None)
 
 
+def stands_whole(found, start, length, items):
+    """Whether some item has this stretch at a place from which it can be followed no further."""
+    for item in items:
+        for k in range(len(item) - length + 1):
+            if item[k : k + length] == found[start : start + length]:
+                before = k and start and item[k - 1] == found[start - 1]
+                after = item[k + length : k + length + 1]
+                if not before and not (after and after == found[start + length : start + length + 1]):
+                    return True
+    return False
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 23, 300])
 def test_matches_against_every_window(spark, block_bytes):
     rng = random.Random(3)
@@ -49,6 +61,9 @@ def test_matches_against_every_window(spark, block_bytes):
     assert len(found) == len(texts)
     for row in found:
         assert (row.n_words, row.n_hit, row["items"]) == expected[row.doc_id], texts[row.doc_id]
+        words, matches = split(texts[row.doc_id]), list(zip(row.match_starts, row.match_lengths, strict=True))
+        assert row.n_hit == len({k for start, length in matches for k in range(start, start + length)})
+        assert all(stands_whole(words, *match, [split(text) for _, text in items]) for match in matches)
     kept = remove_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {i for i, (n, hit, _) in enumerate(expected) if not hit or 20 * hit < n}
@@ -62,6 +77,22 @@ def test_longest_match_has_its_place(spark):
     assert (row.match_starts, row.match_lengths) == ([2], [len(split(item))])
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 23, 100])
+def test_matches_of_different_items_stay_apart(spark, block_bytes):
+    a, b = ([f"{name}{k}" for k in range(20)] for name in "ab")
+    # The third item begins as the first one ends, so a text can pass from one to the other.
+    items = [(k, " ".join(text)) for k, text in enumerate([a, b, a[5:] + b[:9]])]
+    texts = [a[3:16] + b[4:17], a + b[:9], ["x"] + a[:18] + ["y"]]
+    rows = match_benchmark(documents(spark, [" ".join(t) for t in texts]), spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes).collect()
+    found = {row.doc_id: (list(zip(row.match_starts, row.match_lengths)), row.n_matched) for row in rows}
+    assert found == {0: ([(0, 13), (13, 13)], 26), 1: ([(0, 20), (5, 24)], 29), 2: ([(1, 18)], 18)}
+
+
+def test_long_repetitions_take_time_in_proportion(spark):
+    docs, benchmark = documents(spark, ["so " * 300_000]), spark.createDataFrame([(1, "so " * 40)], "item_id long, text string")
+    assert match_benchmark(docs, benchmark).first().n_matched == 300_000
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["some words"]), spark.createDataFrame([(1, "some words")], "item_id long, text string")
     assert match_benchmark(docs.limit(0), benchmark).count() == 0
