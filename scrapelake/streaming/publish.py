@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrapelake.functions import json as J
-from scrapelake.functions.time import epoch_decimal
+from scrapelake.functions.time import epoch_decimal, from_epoch_text
 from scrapelake.operators import samples as S
 from scrapelake.operators import snapshots as Sn
 from scrapelake.operators.joins import checked_broadcast
-from scrapelake.sources.responses import decode_instant, usable
+from scrapelake.sources.responses import OK, with_status
 from scrapelake.sources.tables import SAMPLES_SCHEMA
 from scrapelake.sources.topic import as_messages, topic_sink
 from scrapelake.streaming.runner import for_each_available
@@ -150,12 +150,22 @@ def publish_snapshots(
     return read_published(spark, topic_path)
 
 
-def poll_snapshots(answers: DataFrame, job: str) -> DataFrame:
-    """One snapshot per poll from instant answers: metrics whose first series belongs to ``job``."""
-    first = decode_instant(usable(answers, "instant")).where(F.col("series_pos") == 0)
-    accepted = first.where(F.col("labels")["job"] == F.lit(job))
-    tick = F.timestamp_seconds("batch_id").alias("tick")
-    return Sn.snapshot(accepted.select(tick, F.col("query").alias("metric"), "ts", "value"))
+def first_current(answers: DataFrame) -> DataFrame:
+    """The first series of each instant answer: (tick, metric, job, ts, value), the last three null if there is none."""
+    series = F.when(F.col("status") == OK, F.get(F.col("parsed.data.result"), 0))
+    first = with_status(answers.where(F.col("kind") == "instant")).select("batch_id", "query", series.alias("s"))
+    return first.select(
+        F.timestamp_seconds("batch_id").alias("tick"),
+        F.col("query").alias("metric"),
+        F.col("s.metric")["job"].alias("job"),
+        from_epoch_text(F.get(F.col("s.value"), 0)).alias("ts"),
+        F.get(F.col("s.value"), 1).alias("value"),
+    )
+
+
+def poll_snapshots(first: DataFrame, job: str) -> DataFrame:
+    """One snapshot per poll from ``first_current``: metrics whose first series belongs to ``job``."""
+    return Sn.snapshot(first.where(F.col("job") == F.lit(job)).select("tick", "metric", "ts", "value"))
 
 
 def publish_polls(spark: SparkSession, answers_stream: DataFrame, state_dir: str, topic_path: str, job: str) -> DataFrame:
@@ -163,9 +173,8 @@ def publish_polls(spark: SparkSession, answers_stream: DataFrame, state_dir: str
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Written first: every further read of the batch would ask the server again.
-        answers = materialize(spark, batch, "poll_answers")
-        polls = answers.select(F.timestamp_seconds("batch_id").alias("tick")).distinct()
-        publish_changes(spark, poll_snapshots(answers, job), polls, topic_path)
+        first = materialize(spark, first_current(batch), "poll_answers")
+        publish_changes(spark, poll_snapshots(first, job), first.select("tick").distinct(), topic_path)
 
     for_each_available(answers_stream, publish, f"{state_dir}/checkpoint")
     return read_published(spark, topic_path)
