@@ -1,10 +1,13 @@
 """A stored table that is merged into hour by hour and never shows half a merge.
 
-A merge reads the hours its rows touch, combines old and new rows, and writes
-those hours once, into a folder of its own.  A line per hour in the table's log,
-written last and as a single file, then makes them the current ones.  A run that
-stops before that leaves files that nobody reads, and the old hours stay as they
-were.
+A merge combines its rows and writes them by hour, into a folder of its own, as a
+further part of each hour it touches.  A line per hour in the table's log, written
+last and as a single file, then makes them current.  A run that stops before that
+leaves files that nobody reads, and the hours stay as they were.
+
+Reading combines the parts of an hour.  An hour that has reached ``MOST_PARTS`` is
+written whole again by the next merge that touches it.  So rows that arrive late,
+a few in each merge, don't cause their hours to be rewritten every time.
 """
 
 from __future__ import annotations
@@ -20,17 +23,23 @@ from pyspark.sql import types as T
 from scrapelake.functions.time import MICROS_PER_HOUR
 from scrapelake.workspace import path_exists
 
-LOG = "number bigint, hour bigint, merge string, batch bigint"
+LOG = "number bigint, hour bigint, merge string, batch bigint, whole boolean"
 HOUR = "table_hour"
+MOST_PARTS = 16
 
 
 @dataclass
 class HourTable:
-    """A table at ``path`` with the given columns, kept by the hour of its ``ts`` column (null counts as an hour)."""
+    """A table at ``path`` with the given columns, kept by the hour of its ``ts`` column (null counts as an hour).
+
+    ``combine`` reduces rows of the same key to one.  It must give the same for
+    rows that it has already combined in part.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    combine: Callable[[DataFrame], DataFrame]
 
     def log(self) -> DataFrame:
         """Finished merges: a row per hour that each has written."""
@@ -42,28 +51,42 @@ class HourTable:
         """The batches merged so far, as named by the caller."""
         return {row.batch for row in self.log().select("batch").distinct().collect()} - {None}
 
-    def read(self, hours: list[int] | None = None) -> DataFrame:
-        """Current rows, of all hours or of some."""
-        log = self.log() if hours is None else self.log().where(F.col("hour").isin(hours))
-        current = log.groupBy("hour").agg(F.max_by("merge", "number").alias("merge")).collect()
-        if not current:
+    def _parts(self) -> dict[int, list[str]]:
+        """The folders that hold the current rows of each hour."""
+        parts: dict[int, list[str]] = {}
+        for row in sorted(self.log().collect(), key=lambda row: row.number):
+            before = [] if row.whole else parts.get(row.hour, [])
+            parts[row.hour] = [*before, f"{self.path}/data/merge={row.merge}/{HOUR}={row.hour}"]
+        return parts
+
+    def _rows(self, hours: list[list[str]]) -> DataFrame:
+        folders = [folder for parts in hours for folder in parts]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        folders = [f"{self.path}/data/merge={row.merge}/{HOUR}={row.hour}" for row in current]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Combine new rows with the current ones of their hours and switch to the result.
+    def read(self) -> DataFrame:
+        """Current rows."""
+        hours = self._parts().values()
+        single, several = [p for p in hours if len(p) == 1], [p for p in hours if len(p) > 1]
+        if not several:
+            return self._rows(single)
+        combined = self.combine(self._rows(several)).select(*self.schema.names)
+        return combined.unionByName(self._rows(single)) if single else combined
 
-        Adaptive execution deals each hour to as many tasks as its size asks for.
-        """
+    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add new rows to those of their hours and switch to the result."""
         hour = F.coalesce(F.floor(F.unix_micros("ts") / MICROS_PER_HOUR).cast("bigint"), F.lit(-1))
         rows = rows.select(*self.schema.names)
         hours = [row[0] for row in rows.select(hour).distinct().collect()]
+        if not hours:
+            return
         number = (self.log().agg(F.max("number")).first()[0] or 0) + 1
         merge = uuid.uuid4().hex
-        if hours:
-            merged = combine(self.read(hours).unionByName(rows)).select(*self.schema.names, hour.alias(HOUR))
-            merged.hint("rebalance", HOUR).write.partitionBy(HOUR).parquet(f"{self.path}/data/merge={merge}")
-        done = [(number, h, merge, batch) for h in hours]
-        if done:
-            self.spark.createDataFrame(done, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        parts = self._parts()
+        full = {h for h in hours if len(parts.get(h, [])) >= MOST_PARTS}
+        if full:
+            rows = rows.unionByName(self._rows([parts[h] for h in full]))
+        self.combine(rows).select(*self.schema.names, hour.alias(HOUR)).write.partitionBy(HOUR).parquet(f"{self.path}/data/merge={merge}")
+        done = [(number, h, merge, batch, h in full) for h in hours]
+        self.spark.createDataFrame(done, LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")

@@ -1,8 +1,8 @@
 """A de-duplicated sample store maintained by merging batches, late rows included.
 
-A merge rewrites only the hours that a batch touches, reduced to one row per
-(metric, series_idx, ts) by the same rule as ``dedup_samples`` (latest delivery,
-then greatest text).  It is idempotent, so re-applying a batch changes nothing,
+A merge adds a batch to the hours it touches.  There is one row per
+(metric, series_idx, ts), chosen by the same rule as in ``dedup_samples`` (latest
+delivery, then greatest text).  A merge is idempotent, so re-applying a batch changes nothing,
 and a merge that was stopped has no effect (see ``hour_table``).  The table's log
 names the batches applied, so a stopped run resumes at the next one.
 """
@@ -22,7 +22,7 @@ STORE_COLUMNS = ["metric", "series_idx", "ts", "labels", "value", "ingested_at"]
 
 
 def _table(spark: SparkSession, store: str) -> HourTable:
-    return HourTable(spark, store, T.StructType([SAMPLES_SCHEMA[name] for name in STORE_COLUMNS]))
+    return HourTable(spark, store, T.StructType([SAMPLES_SCHEMA[name] for name in STORE_COLUMNS]), S.dedup_samples)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -31,8 +31,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Merge one batch of sample rows into the store, rewriting only the hours it touches."""
-    _table(spark, store).merge(batch, S.dedup_samples, batch_id)
+    """Merge one batch of sample rows into the store."""
+    _table(spark, store).merge(batch, batch_id)
 
 
 def upsert_hourly(spark: SparkSession, samples: DataFrame, store: str, stop_after: int | None = None) -> int:

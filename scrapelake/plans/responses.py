@@ -75,8 +75,8 @@ def merge_answers(spark: SparkSession, answers: DataFrame, store: str) -> DataFr
     rows = R.decode_range(R.usable(answers, "range"), keep=["response_id", "requested_at"])
     series = R.series_name(F.col("metric"), F.col("labels")).alias("series")
     best = F.struct(*LATEST, "metric", "value").alias("best")
-    table = HourTable(spark, store, T.StructType.fromDDL(ANSWERED_SAMPLES))
-    table.merge(rows.select(series, "ts", best, F.array("response_id").alias("response_ids")), _latest_answers)
+    table = HourTable(spark, store, T.StructType.fromDDL(ANSWERED_SAMPLES), _latest_answers)
+    table.merge(rows.select(series, "ts", best, F.array("response_id").alias("response_ids")))
     return table.read()
 
 

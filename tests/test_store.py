@@ -75,6 +75,22 @@ def test_late_rows_change_earlier_hours(spark):
     assert got[("cpu", 0, t(2, 0).replace(tzinfo=None))] == "9"
 
 
+def test_late_rows_do_not_rewrite_their_hour(spark):
+    samples, store = _frame(spark), _fresh_store(spark)
+    St.upsert_hourly(spark, samples, store)
+    # The repeat in the first batch and the smaller text in the third are left out; nothing is written twice.
+    assert spark.read.parquet(f"{store}/data").count() == len(ROWS) - 2
+
+
+def test_an_hour_of_many_parts_is_written_whole(spark, monkeypatch):
+    monkeypatch.setattr("scrapelake.operators.hour_table.MOST_PARTS", 2)
+    samples, store = _frame(spark), _fresh_store(spark)
+    St.upsert_hourly(spark, samples, store)
+    St.merge_batch(spark, store, samples)
+    assert St._table(spark, store).log().where("whole").count() > 0
+    assert _rows(St.read_store(spark, store)) == _rows(S.dedup_samples(samples))
+
+
 def test_a_stopped_merge_has_no_effect(spark, monkeypatch):
     samples, store = _frame(spark), _fresh_store(spark)
     St.upsert_hourly(spark, samples, store, stop_after=1)
