@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scrapelake.functions.time import MICROS_PER_HOUR
 from scrapelake.functions.values import parse_value
 from scrapelake.operators import samples as S
+from scrapelake.operators.joins import checked_broadcast
 
 
 def per_series_ordered(deduped: DataFrame):
@@ -54,24 +55,31 @@ def scrape_gaps(deduped: DataFrame, longer_than: dt.timedelta = dt.timedelta(sec
     )
 
 
-def series_inventory(samples: DataFrame) -> DataFrame:
-    """One row per series: labels at its earliest sample, job, instance, span and counts.
+def series_spans(samples: DataFrame) -> DataFrame:
+    """First and last time of each series, and its numbers of times and rows.
 
-    Two partial aggregates: per sample time (repeats collapse map-side), then
-    per series over at most one row per scrape.
+    Samples are dealt out by key before they are counted, so that a task holds
+    the times of its own share only.
     """
-    per_time = (
-        samples.groupBy(*S.SAMPLE_KEY)
-        .agg(F.max_by("labels", "ingested_at").alias("labels"), F.count(F.lit(1)).alias("_rows"))
-    )
-    per_series = per_time.groupBy(*S.SERIES_KEY).agg(
-        F.min_by("labels", "ts").alias("labels"),
+    per_time = S.deal_by_key(samples.select(*S.SAMPLE_KEY)).groupBy(*S.SAMPLE_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_time.groupBy(*S.SERIES_KEY).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("samples"),
         F.sum("_rows").alias("rows"),
     )
-    return per_series.select(
+
+
+def series_inventory(samples: DataFrame) -> DataFrame:
+    """One row per series: labels at its earliest sample, job, instance, span and counts.
+
+    Labels are read in a second scan, from the earliest samples alone.
+    """
+    per_series = checked_broadcast(series_spans(samples), "series_spans")
+    same = [F.col(f"s.{a}").eqNullSafe(F.col(f"p.{b}")) for a, b in zip(S.SAMPLE_KEY, (*S.SERIES_KEY, "first_ts"), strict=True)]
+    earliest = samples.alias("s").join(per_series.alias("p"), same).select("p.*", "s.labels", "s.ingested_at")
+    labelled = earliest.groupBy(*per_series.columns).agg(F.max_by("labels", "ingested_at").alias("labels"))
+    return labelled.select(
         "metric",
         "series_idx",
         "labels",
