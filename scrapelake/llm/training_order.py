@@ -17,7 +17,7 @@ import base64
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from scrapelake.llm.words import mix, row_slices
-from scrapelake.workspace import discard, materialize, new_folder
+from scrapelake.workspace import brief_shuffles, discard, materialize, new_folder
 
 ROUNDS = 4
-# How rank files of byte-level vocabularies split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Shards are written in so many turns, so that only a part of all sequences is in a shuffle at a time.
+TURNS = 4
+# How rank files of byte-level vocabularies split text before merging, written so that runs are taken whole.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 MOST_SPACE = 100_000
 _LONG_SPACE = re.compile(rf"\s{{{MOST_SPACE}}}")
@@ -152,21 +154,30 @@ def write_training_order(
         offsets[part] = count
         count += sequences
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shards = -(-count // shard_slots)
+    turns = max(1, min(TURNS, shards))
+
+    def place(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             part, number = (np.array(batch.column(i), np.int64) for i in (0, 1))
             placed = slots(np.array([offsets[p] for p in part.tolist()], np.int64) + number, count, key)
-            low, high = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, room) for i in (2, 3))
+            now = placed // shard_slots % turns == turn
+            placed, batch = placed[now], batch.filter(pa.array(now))
+            low, high = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(placed), room) for i in (2, 3))
             payload = [row.tobytes() for row in np.stack([low, high], axis=2)]
             yield pa.RecordBatch.from_arrays([pa.array(placed), pa.array(payload, pa.binary())], names=["slot", "ids"])
 
     halves = F.posexplode(F.arrays_zip("low", "high")).alias("pos", "ids")
     numbered = packed.select("part", F.floor(F.col("first") / room).alias("begun"), halves)
-    sequences = numbered.select("part", F.col("begun") + F.col("pos"), "ids.low", "ids.high").mapInArrow(place, "slot long, ids binary")
+    numbered = numbered.select("part", F.col("begun") + F.col("pos"), "ids.low", "ids.high")
     shard = F.floor(F.col("slot") / shard_slots).alias("shard")
-    # The text writer puts any bytes as they are, and a separator after each row: here the closing 0.
-    ordered = sequences.select(shard, "slot", F.col("ids").cast("string").alias("value")).repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.select("shard", "value").write.partitionBy("shard").option("lineSep", "\0\0").text(out)
+    for turn in range(turns):
+        sequences = numbered.mapInArrow(partial(place, turn=turn), "slot long, ids binary")
+        # The text writer puts any bytes as they are, and a separator after each row: here the closing 0.
+        ordered = sequences.select(shard, "slot", F.col("ids").cast("string").alias("value")).repartition("shard").sortWithinPartitions("shard", "slot")
+        writer = ordered.select("shard", "value").write.partitionBy("shard").option("lineSep", "\0\0")
+        with brief_shuffles(spark):
+            writer.mode("append" if turn else "error").text(out)
     lengths = materialize(spark, packed.where("tokens > 0").select("doc_id", "part", "first", "tokens"), "token-lengths")
     discard(packed)
 

@@ -1,11 +1,13 @@
 import os
 import random
 from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from scrapelake.llm import training_order
 from scrapelake.llm.training_order import decode, slots, write_training_order
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -49,3 +51,20 @@ def test_no_documents(spark, tmp_path):
     stored = str(tmp_path / "docs")
     documents(spark, ["x"]).limit(0).write.parquet(stored)
     assert write_training_order(spark.read.parquet(stored), VOCABULARY).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary in TOKENIZER_DIR")
+def test_only_a_part_of_the_sequences_is_shuffled_at_a_time(spark, tmp_path, monkeypatch):
+    out, written = tmp_path / "shards", [0]
+
+    @contextmanager
+    def watched(session):
+        yield
+        written.append(sum(f.stat().st_size for f in out.glob("shard=*/part-*")))
+
+    monkeypatch.setattr(training_order, "brief_shuffles", watched, raising=False)
+    rng = random.Random(2)
+    stored = str(tmp_path / "docs")
+    documents(spark, [prose(rng, 100) for _ in range(100)]).write.parquet(stored)
+    write_training_order(spark.read.parquet(stored), VOCABULARY, str(out), length=64, shard_slots=20)
+    assert 0 < np.diff(written).max() < written[-1] / 2
