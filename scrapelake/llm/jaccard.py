@@ -23,6 +23,7 @@ Nothing is sampled or capped: every linked pair ends up in one component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -39,6 +40,8 @@ from scrapelake.workspace import discard, materialize
 
 # Rows of a bucket that are compared with one another in one go.
 CHUNK = 1000
+# Keys of blocks are shuffled in so many turns, each with its own share of them.
+TURNS = 4
 _ROW_BITS = 14
 _HASH_BITS = 64 - _ROW_BITS
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
@@ -98,9 +101,9 @@ def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Four to eight bits per element, a power of two in all, so that a large sketch folds onto a small one."""
+    """Two to four bits per element, a power of two in all, so that a large sketch folds onto a small one."""
     sizes = np.diff(bounds)
-    words = 1 << np.ceil(np.log2(np.maximum(sizes, 16) / 16)).astype(np.int64)
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(words)])
     row = np.repeat(np.arange(len(sizes)), sizes)
     bit = mix(hashes, 7)
@@ -302,15 +305,22 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         first = np.zeros(len(nodes), bool)
         first[np.unique(nodes, return_index=True)[1]] = True
         keys, rows = keys[first[rows]], rows[first[rows]]
-        blocks = list_column(keys[np.argsort(rows, kind="stable")].view(np.int64), np.bincount(rows, minlength=len(nodes)), pa.int64())
-        return [part.column(1), pa.array(np.diff(bounds)), _signed(nodes), pa.array(parity_sketches(hashes, bounds), pa.binary()), blocks]
+        order = np.argsort(rows, kind="stable")
+        keys, rows = keys[order], rows[order]
+        turn = keys % np.uint64(TURNS)
+        blocks = [list_column(keys[turn == i].view(np.int64), np.bincount(rows[turn == i], minlength=len(nodes)), pa.int64()) for i in range(TURNS)]
+        return [part.column(1), pa.array(np.diff(bounds)), _signed(nodes), pa.array(parity_sketches(hashes, bounds), pa.binary()), *blocks]
 
     def sets_of(part: pa.RecordBatch) -> list[pa.Array]:
         hashes, bounds = shingle_sets(part.column(0), size)
         return [part.column(1), _signed(set_hashes(hashes, bounds)), list_column(hashes.view(np.int64), np.diff(bounds), pa.int64())]
 
-    members = materialize(spark, _map_texts(source, f"doc_id {id_type}, n_shingles long, node long, sketch binary, blocks array<long>", describe), "shingle-sets")
-    buckets = materialize(spark, _buckets(members.select(F.explode("blocks").alias("key"), "node")), "shared-blocks")
+    block_columns = [f"blocks_{i}" for i in range(TURNS)]
+    schema = ", ".join([f"doc_id {id_type}, n_shingles long, node long, sketch binary", *(f"{c} array<long>" for c in block_columns)])
+    described = materialize(spark, _map_texts(source, schema, describe), "shingle-sets")
+    shared = [materialize(spark, _buckets(described.select(F.explode(c).alias("key"), "node")), "shared-blocks") for c in block_columns]
+    buckets = reduce(DataFrame.union, shared)
+    members = materialize(spark, described.select("doc_id", "n_shingles", "node"), "set-members")
 
     # One document stands for all copies of a set.
     all_nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -322,6 +332,11 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def pick(rows: DataFrame) -> DataFrame:
         return rows.join(of_node, (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).drop("wanted", "first_id")
 
+    sketches = pick(described.select("doc_id", "n_shingles", "node", "sketch")).select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    sketches = materialize(spark, sketches, "set-sketches")
+    # Sketches and blocks have gone into tables of their own.
+    discard(described)
+
     chosen = source.join(of_node.select("first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = _map_texts(chosen, f"doc_id {id_type}, node long, hashes array<long>", sets_of)
     sets = materialize(spark, pick(sets).select("node", "hashes").dropDuplicates(["node"]), "shingle-lists")
@@ -329,21 +344,18 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     hubs = buckets.where("node != hub").groupBy("node", "hub").count()
     hubs = hubs.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
     links = materialize(spark, _verified(hubs, sets, percent), "shingle-links")
-    sketches = pick(members).select("node", "n_shingles", "sketch").dropDuplicates(["node"])
-    sketches = materialize(spark, sketches, "set-sketches")
-    # Sketches and blocks have gone into tables of their own; the rest is small.
-    described, members = members, materialize(spark, members.select("doc_id", "n_shingles", "node"), "set-members")
-    discard(described)
     components = connected_components(links)
     discard(links)
     for nearest in (True, False):
-        more = _verified(_pairs_across(buckets, components, sketches, percent, nearest), sets, percent)
-        more = materialize(spark, more, "shingle-links")
+        # Written first, so that sketches have left the disk when sets are shuffled.
+        close = materialize(spark, _pairs_across(buckets, components, sketches, percent, nearest), "close-pairs")
+        more = materialize(spark, _verified(close, sets, percent), "shingle-links")
+        discard(close)
         if not more.isEmpty():
             # Components so far are stars already, which new links only have to join.
             components = connected_components(components.select("node", "component").union(more))
         discard(more)
-    discard(buckets, sets, sketches)
+    discard(*shared, sets, sketches)
 
     of_component = nodes.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
     of_component = of_component.select("node", "first_id", F.coalesce("component", "node").alias("component"))

@@ -91,3 +91,16 @@ def test_components_of_chains_stars_and_loops(spark):
     found = connected_components(spark.createDataFrame([*links, (None, 3)], "x long, y long")).collect()
     assert dict(map(tuple, found)) == merge([x for x in links if x[0] != x[1]], nodes)
     assert len(found) == len(nodes)
+
+
+def test_only_a_part_of_the_keys_is_shuffled_at_a_time(spark, monkeypatch):
+    shuffled, buckets = [], jaccard._buckets
+
+    def counted(keys):
+        shuffled.append(keys.count())
+        return buckets(keys)
+
+    monkeypatch.setattr(jaccard, "_buckets", counted)
+    rng = random.Random(3)
+    assert jaccard.link_documents(documents(spark, [prose(rng, 200) for _ in range(40)])).count() == 40
+    assert 0 < max(shuffled) < sum(shuffled) / 2
